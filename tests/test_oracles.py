@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows
-from trialscope.plans import evaluation, forecasts, ingest, profiles, risk, sponsors
+from trialscope.plans import (evaluation, forecasts, ingest, modelling, profiles, reports, requests,
+                              risk, sponsors)
 
 CASES = [
     (ingest.registry_ingest_clean, ingest.REGISTRY_INGEST_CLEAN_SQL),
@@ -70,6 +71,12 @@ CASES = [
     (evaluation.roc_auc, evaluation.ROC_AUC_SQL),
     (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),
     (evaluation.model_comparison, evaluation.MODEL_COMPARISON_SQL),
+    (modelling.trial_feature_table, modelling.TRIAL_FEATURE_TABLE_SQL),
+    (modelling.category_code_tables, modelling.CATEGORY_CODE_TABLES_SQL),
+    (modelling.registration_feature_table, modelling.REGISTRATION_FEATURE_TABLE_SQL),
+    (requests.validate_risk_requests, requests.VALIDATE_RISK_REQUESTS_SQL),
+    (reports.sponsor_report_requests, reports.SPONSOR_REPORT_REQUESTS_SQL),
+    (reports.key_findings, reports.KEY_FINDINGS_SQL),
 ]
 
 

@@ -60,7 +60,11 @@ def top_risk_trials(scored: DataFrame, k: int = 10, by: Sequence[str] = ("sponso
     """Highest-probability Active, Completed or Unknown trials per group, with a percent label."""
     by = list(by)
     candidates = scored.where(F.col("status_clean").isin("Active", "Completed", "Unknown"))
-    top = ranking.top_n_per_group(candidates, by, k, [F.desc(prob), F.asc("nct_number")])
+    # Re-exports of one trial can tie on score and number; their remaining
+    # columns decide, so the kept rows never depend on partitioning.
+    order = [F.desc(prob), F.asc("nct_number"), F.asc("enrollment"), F.asc("status_clean"),
+             F.asc("phase_clean"), F.asc("medical_domain")]
+    top = ranking.top_n_per_group(candidates, by, k, order)
     return top.select(*by, "rank", "nct_number", "phase_clean", "medical_domain", "status_clean",
                       "enrollment", C.percent_label(prob).alias("risk_label"))
 

@@ -9,8 +9,9 @@ first if it does not exist yet.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialscope.functions import columns as C
@@ -23,6 +24,12 @@ from trialscope.sources.registry import table_path
 SPLIT_KEYS = ["nct_number", *rules.FEATURE_ORDER, "label"]
 
 
+def parallel_map(fn, items, parallelism: int = 3) -> list:
+    """Run independent fits as concurrent Spark jobs from driver threads, in order."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(fn, items))
+
+
 def featured_trials(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Cleaned trials with all features, and the category code table fitted on them."""
     trials = load_trials(spark, data_dir)
@@ -97,21 +104,23 @@ def default_model_dir(spark: SparkSession, data_dir: str) -> str:
     return state_dir(spark, "models", os.path.abspath(table_path(data_dir, "trial_registry")))
 
 
-def train_and_save(spark: SparkSession, data_dir: str, model_dir: str, rounds: int = 200) -> DataFrame:
-    """Fit the three models, save the boosting artifacts, return holdout predictions."""
-    rows = split_rows(spark, data_dir)
+def train_and_save(spark: SparkSession, data_dir: str, model_dir: str, rounds: int = 200,
+                   rows: DataFrame | None = None):
+    """Fit the three models and save the boosting artifacts.
+
+    Returns the holdout predictions of all three models, the fitted boosting
+    pipeline and the split rows used.
+    """
+    rows = rows if rows is not None else split_rows(spark, data_dir)
     test = rows.where(F.col("is_test"))
-    preds = {}
-    saved = None
-    for name in models.MODEL_NAMES:
-        model, values = fit_model(name, rows, rounds=rounds)
-        preds[name] = score_rows(model, values, test)
-        if name == "gradient_boosting":
-            saved = model
+    fitted = dict(zip(models.MODEL_NAMES, parallel_map(
+        lambda name: fit_model(name, rows, rounds=rounds), models.MODEL_NAMES)))
+    preds = {name: score_rows(model, values, test) for name, (model, values) in fitted.items()}
+    served = fitted["gradient_boosting"][0]
     _, codes = featured_trials(spark, data_dir)
     scaler = models.fit_scaler(rows.where(~F.col("is_test")))
-    models.save_artifacts(model_dir, saved, scaler, codes)
-    return evaluation.union_predictions(preds)
+    models.save_artifacts(model_dir, served, scaler, codes)
+    return evaluation.union_predictions(preds), served, rows
 
 
 def ensure_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
@@ -129,49 +138,60 @@ def boosted_termination_model(spark: SparkSession, data_dir: str, model_dir: str
 
 
 def boosted_feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Impurity importance of each feature in the served model, ranked ascending."""
     art = models.load_artifacts(spark, ensure_model(spark, data_dir, model_dir))
     pairs = models.feature_importance(art.model, art.features)
     df = spark.createDataFrame(pairs, "feature string, importance double")
-    rank = F.row_number().over(__import__("pyspark.sql", fromlist=["Window"]).Window
-                               .orderBy("importance", "feature"))
+    # Eleven rows: the ranking window is over the feature list, not over data.
+    rank = F.row_number().over(Window.orderBy("importance", "feature"))
     return df.withColumn("rank", rank.cast("int"))
 
 
+def reload_mismatches(fitted, model_dir: str, rows: DataFrame) -> int:
+    """Rows whose probability differs between the fitted and the reloaded model."""
+    art = models.load_artifacts(rows.sparkSession, model_dir)
+    data = rows.select(*rules.FEATURE_ORDER)
+    both = models.predict(art.model, models.predict(fitted, data, "__fitted"), "__reloaded")
+    return both.where(~F.col("__fitted").eqNullSafe(F.col("__reloaded"))).count()
+
+
 def termination_model_training(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                                rounds: int = 200, verify: bool = True) -> DataFrame:
     """Train the three models, compare them on the holdout, save the served model.
 
-    With ``verify`` the saved model is reloaded and must score the holdout
-    exactly as the fitted one did.
+    With ``verify`` the saved model is reloaded and must score every holdout
+    row exactly as the fitted one did.
     """
     model_dir = model_dir or default_model_dir(spark, data_dir)
-    preds = cut_lineage(train_and_save(spark, data_dir, model_dir, rounds))
-    if verify:
-        art = models.load_artifacts(spark, model_dir)
-        test = split_rows(spark, data_dir).where(F.col("is_test"))
-        again = score_rows(art.model, None, test).agg(F.sort_array(F.collect_list("probability"))).scalar()
-        before = (preds.where(F.col("model") == "gradient_boosting")
-                  .agg(F.sort_array(F.collect_list("score"))).scalar())
-        same = spark.range(1).select((again == before).alias("ok")).first()["ok"]
-        if not same:
-            raise RuntimeError("reloaded model scores the holdout differently")
+    preds, served, rows = train_and_save(spark, data_dir, model_dir, rounds)
+    preds = cut_lineage(preds)
+    if verify and reload_mismatches(served, model_dir, rows.where(F.col("is_test"))):
+        raise RuntimeError("reloaded model scores the holdout differently")
     return evaluation.compare_models(preds).select(
         "model", "accuracy", "precision", "recall", "f1", "auc", "is_best")
 
 
-def cross_validated_auc(spark: SparkSession, data_dir: str, folds: int = 5, rounds: int = 200) -> DataFrame:
-    """Five-fold stratified AUC of each model on the training rows."""
+def cross_validated_auc(spark: SparkSession, data_dir: str, folds: int = 5, rounds: int = 200,
+                        parallelism: int = 4) -> DataFrame:
+    """Five-fold stratified AUC of each model on the training rows.
+
+    The fifteen fits are independent Spark jobs, submitted ``parallelism``
+    at a time so small folds do not leave the cluster idle.
+    """
     train = split_rows(spark, data_dir).where(~F.col("is_test"))
     dealt = cut_lineage(split.stratified_folds(train.drop("is_test"), "label", folds, 42, SPLIT_KEYS))
-    results = []
-    for name in models.MODEL_NAMES:
-        for k in range(1, folds + 1):
-            fold_rows = dealt.withColumn("is_test", F.col("fold") == k)
-            model, values = fit_model(name, fold_rows, rounds=rounds)
-            held = score_rows(model, values, fold_rows.where(F.col("is_test")))
-            auc = evaluation.roc_auc(evaluation.union_predictions({name: held})).select(
-                "model", F.lit(k).alias("fold"), "auc")
-            results.append(cut_lineage(auc))
+
+    def fold_auc(task):
+        name, k = task
+        fold_rows = dealt.withColumn("is_test", F.col("fold") == k)
+        model, values = fit_model(name, fold_rows, rounds=rounds)
+        held = score_rows(model, values, fold_rows.where(F.col("is_test")))
+        auc = evaluation.roc_auc(evaluation.union_predictions({name: held})).select(
+            "model", F.lit(k).alias("fold"), "auc")
+        return cut_lineage(auc)
+
+    tasks = [(name, k) for name in models.MODEL_NAMES for k in range(1, folds + 1)]
+    results = parallel_map(fold_auc, tasks, parallelism)
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -201,3 +221,67 @@ def batch_trial_scoring(spark: SparkSession, data_dir: str, model_dir: str | Non
         return scored
     write_scored(scored, output, fmt)
     return read_scored(spark, output, fmt)
+
+
+# ---------------------------------------------------------------------------
+# SQL statements of the deterministic feature tables, over trial_registry.
+
+def _feature_sql() -> dict[str, str]:
+    from trialscope.plans.ingest import CLEANED_TRIALS_CTE
+
+    phase_rank = ("CASE phases " + " ".join(f"WHEN '{raw}' THEN {rank}" for raw, (_, rank)
+                                             in rules.PHASES.items()) + " ELSE 0.0 END::DOUBLE")
+    funder = ("CAST(CASE funder_type " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in rules.FUNDER_RANKS.items())
+              + " ELSE 0 END AS INTEGER)")
+    masking = ("CAST(CASE masking_type " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in rules.MASKING_LEVELS)
+               + " ELSE 0 END AS INTEGER)")
+
+    def codes(source: str, cols) -> str:
+        return " UNION ALL ".join(
+            f"SELECT '{c}' AS column_name, v AS value, "
+            f"CAST(row_number() OVER (ORDER BY v COLLATE C) - 1 AS INTEGER) AS code "
+            f"FROM (SELECT DISTINCT {c} AS v FROM {source} WHERE {c} IS NOT NULL)" for c in cols)
+
+    def join_code(alias: str, col: str, source: str = "f") -> str:
+        return (f"LEFT JOIN codes {alias} ON {alias}.column_name = '{col}' "
+                f"AND {alias}.value = {source}.{col}")
+
+    w = f"WITH {CLEANED_TRIALS_CTE}"
+    features_sql = f"""{w},
+hist AS (SELECT sponsor, count(*) AS sponsor_size,
+                coalesce(avg(is_failed), (SELECT avg(is_failed) FROM clean)) AS rate FROM clean GROUP BY sponsor),
+codes AS ({codes('clean', ['intervention_type', 'medical_domain'])}),
+f AS (SELECT * FROM clean)
+SELECT f.nct_number, {phase_rank} AS phase_rank, f.log_enrollment, f.duration_months,
+       h.sponsor_size::BIGINT AS sponsor_size, h.rate AS sponsor_hist_fail_rate, {funder} AS funder_rank,
+       {masking} AS masking_rank, CAST(f.allocation_type = 'RANDOMIZED' AS INTEGER) AS is_randomized,
+       coalesce(ci.code, 0) AS intervention_code, coalesce(cd.code, 0) AS domain_code,
+       CAST(f.start_year - 2005 AS INTEGER) AS years_since_2005, f.is_failed AS label
+FROM f JOIN hist h USING (sponsor) {join_code('ci', 'intervention_type')} {join_code('cd', 'medical_domain')}
+WHERE f.is_failed IS NOT NULL"""
+    codes_sql = f"{w} {codes('clean', ['intervention_type', 'medical_domain'])}"
+    registration_sql = f"""{w},
+sizes AS (SELECT sponsor, count(*) AS sponsor_size FROM clean GROUP BY sponsor),
+lab AS (SELECT *, CASE WHEN contains(study_design, 'Primary Purpose: ')
+                       THEN regexp_extract(study_design, 'Primary Purpose: ([^|]*)', 1) ELSE 'UNKNOWN' END AS purpose
+        FROM clean WHERE is_failed IS NOT NULL),
+per AS (SELECT sponsor, sum(is_failed) AS s, count(*) AS k FROM lab GROUP BY sponsor),
+codes AS ({codes('lab', ['funder_type', 'medical_domain', 'intervention_type', 'purpose'])}),
+f AS (SELECT lab.*, per.s, per.k, sizes.sponsor_size FROM lab JOIN per USING (sponsor) LEFT JOIN sizes USING (sponsor))
+SELECT f.nct_number, log10(greatest(f.enrollment, 1)) AS log_enrollment10,
+       log10(greatest(date_diff('day', f.start_date, f.completion_date), 1)) AS log_days10,
+       log10(greatest(f.sponsor_size, 1)) AS log_sponsor_volume10, {phase_rank} AS phase_rank,
+       coalesce(c1.code, 0) AS funder_code, coalesce(c2.code, 0) AS domain_code,
+       coalesce(c3.code, 0) AS intervention_code, coalesce(c4.code, 0) AS purpose_code, f.start_year,
+       CASE WHEN f.k > 1 THEN (f.s - f.is_failed) / (f.k - 1) ELSE (SELECT avg(is_failed) FROM lab) END
+         AS sponsor_history,
+       f.is_failed AS label
+FROM f {join_code('c1', 'funder_type')} {join_code('c2', 'medical_domain')}
+       {join_code('c3', 'intervention_type')} {join_code('c4', 'purpose')}"""
+    return {"features": features_sql, "codes": codes_sql, "registration": registration_sql}
+
+
+_SQL = _feature_sql()
+TRIAL_FEATURE_TABLE_SQL = _SQL["features"]
+CATEGORY_CODE_TABLES_SQL = _SQL["codes"]
+REGISTRATION_FEATURE_TABLE_SQL = _SQL["registration"]

@@ -61,7 +61,8 @@ def top_risk_trials_per_sponsor(spark: SparkSession, data_dir: str, k: int = 10)
 
 
 TOP_RISK_TRIALS_PER_SPONSOR_SQL = f"""{W},
-ranked AS (SELECT *, row_number() OVER (PARTITION BY sponsor ORDER BY p DESC, nct_number COLLATE C) AS rk
+ranked AS (SELECT *, row_number() OVER (PARTITION BY sponsor ORDER BY p DESC, nct_number COLLATE C, enrollment, status_clean COLLATE C,
+                                 phase_clean COLLATE C, medical_domain COLLATE C) AS rk
            FROM banded WHERE status_clean IN ('Active', 'Completed', 'Unknown'))
 SELECT sponsor, CAST(rk AS INTEGER) AS rank, nct_number, phase_clean, medical_domain, status_clean,
        enrollment, printf('%.1f', round_even(p * 100 * 10, 0) / 10) || '%' AS risk_label
