@@ -28,20 +28,21 @@ def _numeric_type(t: Column) -> Column:
     return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | t.startswith("DECIMAL")
 
 
-def _field_checks(v: Column, field: str, kind: str, lower, lower_inclusive: bool, upper):
-    """(reason or null, typed value or null) for one field of a parsed body."""
-    x = F.try_variant_get(v, f"$.{field}", "variant")
-    t = F.schema_of_variant(x)
+def _field_checks(x: Column, t: Column, text: Column, field: str, kind: str, lower,
+                  lower_inclusive: bool, upper):
+    """(reason or null, typed value or null) for one field.
+
+    ``x`` is the field's variant (SQL null when absent), ``t`` its JSON type
+    name and ``text`` its value as text.
+    """
     missing = x.isNull()
     is_null = F.is_variant_null(x)
     if kind == "string":
         ok_type = t == "STRING"
-        value = F.try_variant_get(x, "$", "string")
+        value = text
         in_range = F.lit(True)
     else:
-        text = F.try_variant_get(x, "$", "string")
-        number = (F.when(_numeric_type(t), F.try_variant_get(x, "$", "double"))
-                  .when((t == "STRING") & text.rlike(NUMBER_TEXT), F.trim(text).try_cast("double")))
+        number = F.col(f"__n_{field}")
         finite = ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
         ok_type = number.isNotNull()
         if kind == "integer":
@@ -59,22 +60,52 @@ def _field_checks(v: Column, field: str, kind: str, lower, lower_inclusive: bool
               .when(is_null, F.lit(f"{field}: null"))
               .when(~ok_type, F.lit(f"{field}: wrong type"))
               .when(~in_range, F.lit(f"{field}: out of range")))
-    return reason, F.when(reason.isNull(), value)
+    return reason, value
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """Accepted flag, reasons in field order, and typed field values per request."""
-    v = F.try_parse_json(F.col("payload"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """Accepted flag, reasons in field order, and typed field values per request.
+
+    The body is parsed once and each field extracted once; the projections
+    are staged so the optimizer does not inline the parse into every check.
+    """
+    parsed = requests.select("request_id", "received_at",
+                             F.try_parse_json(F.col("payload")).alias("__v"))
+    parsed = parsed.select(
+        "request_id", "received_at",
+        F.coalesce(F.schema_of_variant("__v").startswith("OBJECT"), F.lit(False)).alias("__obj"),
+        *[F.try_variant_get("__v", f"$.{f}", "variant").alias(f"__x_{f}") for f, *_ in rules.REQUEST_FIELDS])
+    typed = parsed.select(
+        "request_id", "received_at", "__obj",
+        *[c for f, *_ in rules.REQUEST_FIELDS for c in (
+            F.col(f"__x_{f}"),
+            F.schema_of_variant(f"__x_{f}").alias(f"__t_{f}"),
+            F.try_variant_get(f"__x_{f}", "$", "string").alias(f"__s_{f}"))])
+    # Each numeric field's value, from a JSON number or a string holding one.
+    typed = typed.select("*", *[
+        (F.when(_numeric_type(F.col(f"__t_{f}")), F.try_variant_get(f"__x_{f}", "$", "double"))
+         .when((F.col(f"__t_{f}") == "STRING") & F.col(f"__s_{f}").rlike(NUMBER_TEXT),
+               F.trim(F.col(f"__s_{f}")).try_cast("double"))).alias(f"__n_{f}")
+        for f, kind, *_ in rules.REQUEST_FIELDS if kind != "string"])
     reasons, values = [], {}
     for field, kind, lower, lower_inclusive, upper in rules.REQUEST_FIELDS:
-        reason, value = _field_checks(v, field, kind, lower, lower_inclusive, upper)
+        reason, value = _field_checks(F.col(f"__x_{field}"), F.col(f"__t_{field}"),
+                                      F.col(f"__s_{field}"), field, kind, lower, lower_inclusive, upper)
         reasons.append(reason)
         values[field] = value.cast(OUTPUT_TYPES.get(field, TYPED[kind]))
-    all_reasons = F.when(is_object, F.array_compact(F.array(*reasons))).otherwise(
-        F.array(F.lit("payload: not a JSON object")))
-    out = requests.select("request_id", "received_at", all_reasons.alias("reasons"),
-                          *[F.when(is_object, c).alias(f) for f, c in values.items()])
+    is_object = F.col("__obj")
+    checked = typed.select("*", *[r.alias(f"__r_{f}") for (f, *_), r in zip(rules.REQUEST_FIELDS, reasons)])
+    checked = checked.select("request_id", "received_at", "__obj",
+                             *[F.col(f"__r_{f}") for f in values],
+                             *[F.when(F.col(f"__r_{f}").isNull(), v).alias(f) for f, v in values.items()])
+    # Concatenating optional one-element arrays keeps the list in generated
+    # code (a lambda filter would force interpreted evaluation).
+    none = F.array().cast("array<string>")
+    listed = F.concat(*[F.when(F.col(f"__r_{f}").isNotNull(), F.array(F.col(f"__r_{f}"))).otherwise(none)
+                        for f, *_ in rules.REQUEST_FIELDS])
+    all_reasons = F.when(is_object, listed).otherwise(F.array(F.lit("payload: not a JSON object")))
+    out = checked.select("request_id", "received_at", all_reasons.alias("reasons"),
+                         *[F.when(is_object, F.col(f)).alias(f) for f in values])
     out = out.withColumn("accepted", F.size("reasons") == 0)
     return out.select("request_id", "received_at", "accepted", "reasons", *REQUEST_FIELD_ORDER)
 

@@ -2,17 +2,22 @@
 
 Requests arrive as files in a landing folder (or match a file pattern).
 Both jobs are stateless: every arriving row is answered from its own body,
-late rows like any other, so no watermark or state store is needed. Each
-sink is a file sink with its own checkpoint, which makes output exactly
-once across stops and restarts: a restarted query resumes after the last
-committed micro-batch, and the sink's commit log drops a batch it had
-already written.
+late rows like any other, so no watermark or state store is needed.
+
+Each job is one streaming query with a checkpoint. Every micro-batch is
+validated (and scored) once, persisted, and written to its sinks under a
+folder named by the batch id, replacing whatever that folder held. The
+checkpoint records which batches are committed: after a stop or crash the
+query resumes after the last committed batch, and a batch that was being
+written is run again with the same id and the same input, so it replaces
+its own partial output. Nothing is lost and nothing is written twice.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +25,8 @@ from trialscope.operators import models
 from trialscope.operators import requests as req
 from trialscope.sources.registry import RISK_REQUEST_SCHEMA
 
+BATCH_COLUMN = "batch_id"
+
 
 def stream_source_path(path: str) -> str:
     """A path the file stream source can watch.
@@ -40,47 +47,61 @@ def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(stream_source_path(path))
 
 
-def _sink(df: DataFrame, path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    return (df.writeStream.format("parquet").outputMode("append")
-            .option("path", path).option("checkpointLocation", checkpoint)
+def _batch_writer(transform, sinks: dict[str, str | None]):
+    """A foreachBatch function: transform once, then write each sink for this batch id."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = transform(batch).persist()
+        try:
+            for path, condition in sinks.items():
+                part = out if condition is None else out.where(condition)
+                part.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_COLUMN}={batch_id}"))
+        finally:
+            out.unpersist()
+    return write
+
+
+def _start(stream: DataFrame, writer, checkpoint: str, trigger: dict) -> StreamingQuery:
+    return (stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
 
 
 def start_validation(spark: SparkSession, source: str, accepted_path: str, quarantine_path: str,
-                     checkpoint_root: str, trigger: dict | None = None,
-                     max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                     checkpoint: str, trigger: dict | None = None,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Validated rows: accepted ones to one sink, rejected ones to a quarantine sink."""
-    trigger = trigger or {"availableNow": True}
-    checked = req.validate_requests(request_stream(spark, source, max_files_per_trigger))
-    return [
-        _sink(checked.where("accepted"), accepted_path, os.path.join(checkpoint_root, "accepted"), trigger),
-        _sink(checked.where("NOT accepted"), quarantine_path,
-              os.path.join(checkpoint_root, "quarantine"), trigger),
-    ]
+    writer = _batch_writer(req.validate_requests,
+                           {accepted_path: "accepted", quarantine_path: "NOT accepted"})
+    return _start(request_stream(spark, source, max_files_per_trigger), writer, checkpoint,
+                  trigger or {"availableNow": True})
 
 
 def start_scoring(spark: SparkSession, source: str, model_dir: str, answers_path: str,
-                  quarantine_path: str, checkpoint_root: str, trigger: dict | None = None,
-                  max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Answers for every arriving request, and rejected requests with reasons to quarantine."""
-    trigger = trigger or {"availableNow": True}
+                  quarantine_path: str, checkpoint: str, trigger: dict | None = None,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Answers for every arriving request; rejected requests with reasons to quarantine."""
     art = models.load_artifacts(spark, model_dir)
-    checked = req.validate_requests(request_stream(spark, source, max_files_per_trigger))
-    answers = req.score_requests(checked, art)
-    return [
-        _sink(answers, answers_path, os.path.join(checkpoint_root, "answers"), trigger),
-        _sink(checked.where("NOT accepted"), quarantine_path,
-              os.path.join(checkpoint_root, "quarantine"), trigger),
-    ]
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        validated = req.validate_requests(batch).persist()
+        try:
+            folder = f"{BATCH_COLUMN}={batch_id}"
+            req.score_requests(validated, art).write.mode("overwrite").parquet(
+                os.path.join(answers_path, folder))
+            validated.where("NOT accepted").write.mode("overwrite").parquet(
+                os.path.join(quarantine_path, folder))
+        finally:
+            validated.unpersist()
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    for q in queries:
-        q.awaitTermination()
+    return _start(request_stream(spark, source, max_files_per_trigger), write, checkpoint,
+                  trigger or {"availableNow": True})
 
 
-def _read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All rows a sink folder holds (the batch id folders are dropped); empty if none."""
+    try:
+        return spark.read.schema(schema).parquet(path).drop(BATCH_COLUMN)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def request_stream_validation(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -91,9 +112,9 @@ def request_stream_validation(spark: SparkSession, data_dir: str, run_dir: str |
     run_dir = run_dir or fresh_dir(spark, "request-validation")
     accepted, quarantine = os.path.join(run_dir, "accepted"), os.path.join(run_dir, "quarantine")
     source = table_path(data_dir, "risk_requests")
-    await_all(start_validation(spark, source, accepted, quarantine, os.path.join(run_dir, "checkpoints")))
-    schema = req.validate_requests(request_stream(spark, source)).schema
-    return _read_sink(spark, accepted, schema).unionByName(_read_sink(spark, quarantine, schema))
+    start_validation(spark, source, accepted, quarantine, os.path.join(run_dir, "checkpoint")).awaitTermination()
+    schema = req.validate_requests(spark.createDataFrame([], RISK_REQUEST_SCHEMA)).schema
+    return read_sink(spark, accepted, schema).unionByName(read_sink(spark, quarantine, schema))
 
 
 def risk_request_stream_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None,
@@ -107,8 +128,8 @@ def risk_request_stream_scoring(spark: SparkSession, data_dir: str, model_dir: s
     run_dir = run_dir or fresh_dir(spark, "request-scoring")
     answers, quarantine = os.path.join(run_dir, "answers"), os.path.join(run_dir, "quarantine")
     source = table_path(data_dir, "risk_requests")
-    await_all(start_scoring(spark, source, model_dir, answers, quarantine,
-                            os.path.join(run_dir, "checkpoints")))
+    start_scoring(spark, source, model_dir, answers, quarantine,
+                  os.path.join(run_dir, "checkpoint")).awaitTermination()
     art = models.load_artifacts(spark, model_dir)
-    schema = req.score_requests(req.validate_requests(request_stream(spark, source)), art).schema
-    return _read_sink(spark, answers, schema)
+    empty = req.validate_requests(spark.createDataFrame([], RISK_REQUEST_SCHEMA))
+    return read_sink(spark, answers, req.score_requests(empty, art).schema)
