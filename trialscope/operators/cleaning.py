@@ -51,6 +51,31 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df.where(complete_condition())
 
 
+def raw_complete_condition(raw: DataFrame):
+    """The core-column completeness test stated on raw columns, before null tokens.
+
+    ``null_token(c) IS NOT NULL`` is ``c IS NOT NULL AND c NOT IN tokens``;
+    in this form the scan can push the test into the Parquet reader.
+    """
+    conds = []
+    for c in rules.CORE_COLUMNS:
+        dtype = raw.schema[c].dataType
+        if isinstance(dtype, T.StringType):
+            conds.append(F.col(c).isNotNull() & ~F.col(c).isin(*rules.NULL_TOKENS))
+        elif isinstance(dtype, (T.DoubleType, T.FloatType)):
+            conds.append(F.col(c).isNotNull() & ~F.isnan(c))
+        else:
+            conds.append(F.col(c).isNotNull())
+    return reduce(lambda a, b: a & b, conds)
+
+
+def raw_equals(c: str, value: str):
+    """``null_token(c) = value`` on the raw column (a token value matches nothing)."""
+    if value in rules.NULL_TOKENS:
+        return F.lit(False)
+    return F.col(c) == value
+
+
 def classify(df: DataFrame) -> DataFrame:
     """Adds the rule-based labels: phase, status, outcome, intervention, design, domain."""
     return df.withColumns({
@@ -91,9 +116,8 @@ def clean_trials(raw: DataFrame) -> DataFrame:
     kept after the cleaned columns, so later jobs can still use them; Catalyst
     prunes whatever a query does not read.
     """
-    df = apply_null_tokens(raw)
+    df = apply_null_tokens(raw.where(raw_complete_condition(raw)))
     df = fill_collaborators(df)
-    df = drop_incomplete(df)
     df = with_dates(df)
     df = positive_duration(df)
     df = classify(df)

@@ -18,9 +18,16 @@ def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_trials(spark, table_path(data_dir, "trial_registry"))
 
 
-def load_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned trial table (all raw columns kept after the cleaned ones)."""
-    return cleaning.clean_trials(load_raw(spark, data_dir))
+def load_trials(spark: SparkSession, data_dir: str, sponsor: str | None = None) -> DataFrame:
+    """The cleaned trial table (all raw columns kept after the cleaned ones).
+
+    With ``sponsor`` only that exact sponsor's trials; the test runs on the
+    raw column, so the Parquet scan skips what it can.
+    """
+    raw = load_raw(spark, data_dir)
+    if sponsor is not None:
+        raw = raw.where(cleaning.raw_equals("sponsor", sponsor))
+    return cleaning.clean_trials(raw)
 
 
 def registry_ingest_clean(spark: SparkSession, data_dir: str, output: str | None = None,

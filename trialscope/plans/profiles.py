@@ -16,13 +16,9 @@ from trialscope.plans.ingest import CLEANED_TRIALS_CTE, load_trials
 W = f"WITH {CLEANED_TRIALS_CTE}"
 
 
-def _slice(trials: DataFrame, sponsor: str | None) -> DataFrame:
-    return trials if sponsor is None else trials.where(F.col("sponsor") == sponsor)
-
-
 def failure_rate_by_phase(spark: SparkSession, data_dir: str, sponsor: str | None = None) -> DataFrame:
     """Termination rate per cleaned phase over completed and terminated trials."""
-    out = profiles.failure_by_phase(_slice(load_trials(spark, data_dir), sponsor))
+    out = profiles.failure_by_phase(load_trials(spark, data_dir, sponsor))
     return out.select("phase_clean", "total", "failed", "failure_rate", "high_failure")
 
 
@@ -62,9 +58,8 @@ def trial_slice(spark: SparkSession, data_dir: str, sponsor: str | None = "Halvo
                 medical_domain: str | None = "Oncology", phase_clean: str | None = None,
                 first_year: int | None = 2015, last_year: int | None = 2024) -> DataFrame:
     """Cleaned trials matching every given exact filter and the inclusive year range."""
-    t = load_trials(spark, data_dir)
-    for col, val in (("sponsor", sponsor), ("medical_domain", medical_domain),
-                     ("phase_clean", phase_clean)):
+    t = load_trials(spark, data_dir, sponsor)
+    for col, val in (("medical_domain", medical_domain), ("phase_clean", phase_clean)):
         if val is not None:
             t = t.where(F.col(col) == val)
     if first_year is not None:
@@ -159,7 +154,7 @@ def domain_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_by_year(spark: SparkSession, data_dir: str, sponsor: str | None = None) -> DataFrame:
-    return profiles.counts_by_year(_slice(load_trials(spark, data_dir), sponsor), "status_clean")
+    return profiles.counts_by_year(load_trials(spark, data_dir, sponsor), "status_clean")
 
 
 def _grid_sql(col: str, where: str = "TRUE") -> str:
@@ -258,7 +253,7 @@ FROM clean"""
 
 
 def domain_focus(spark: SparkSession, data_dir: str, sponsor: str | None = None) -> DataFrame:
-    return profiles.domain_focus(_slice(load_trials(spark, data_dir), sponsor))
+    return profiles.domain_focus(load_trials(spark, data_dir, sponsor))
 
 
 DOMAIN_FOCUS_SQL = f"""{W}
