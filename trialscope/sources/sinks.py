@@ -26,8 +26,10 @@ def write_scored(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         df.write.mode("overwrite").parquet(path)
     elif fmt == "csv":
         # An empty string marks null, distinct from the quoted empty text "".
+        # Spaces around text are kept: sponsor spellings differ by them.
         (df.write.mode("overwrite").option("header", True).option("nullValue", "")
-         .option("emptyValue", '""').option("escape", '"').csv(path))
+         .option("emptyValue", '""').option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
         raise ValueError(f"unsupported format: {fmt}")
 
@@ -38,5 +40,7 @@ def read_scored(spark: SparkSession, path: str, fmt: str = "parquet",
         return spark.read.parquet(path)
     if fmt == "csv":
         return (spark.read.schema(schema).option("header", True).option("nullValue", "")
-                .option("emptyValue", "").option("escape", '"').option("multiLine", True).csv(path))
+                .option("emptyValue", "").option("escape", '"').option("multiLine", True)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                .csv(path))
     raise ValueError(f"unsupported format: {fmt}")
