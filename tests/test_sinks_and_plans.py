@@ -72,3 +72,32 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_sponsor_filter_reaches_the_scan(spark, data_dir):
     plan = _plan(profiles.trial_slice(spark, data_dir))
     assert "EqualTo(sponsor,Halvoren Biopharma AG)" in plan
+
+
+_TOKEN = r"'(?:[^']|'')*'|NULL|-?[0-9][0-9.eE+-]*"
+
+
+def _tokens(statement: str):
+    import re
+    head, _, values = statement.partition(" VALUES (")
+    return head, re.findall(_TOKEN, values)
+
+
+def test_export_job_matches_sql_up_to_last_bit(spark, data_dir):
+    import math
+    from tests.oracle import run_sql
+    from trialscope.plans import export
+    got = sorted(r.statement for r in export.mysql_export_script(spark, data_dir).collect())
+    want = sorted(run_sql(export.MYSQL_EXPORT_SCRIPT_SQL, data_dir).statement)
+    assert len(got) == len(want)
+    # Both sides sort alike: the log value comes after the trial number, which
+    # already orders the statements of different trials.
+    for g, w in zip(got, want):
+        gh, gt = _tokens(g)
+        wh, wt = _tokens(w)
+        assert gh == wh and len(gt) == len(wt)
+        for a, b in zip(gt, wt):
+            if a.startswith("'") or a == "NULL" or b.startswith("'") or b == "NULL":
+                assert a == b
+            else:
+                assert math.isclose(float(a), float(b), rel_tol=1e-12)

@@ -35,12 +35,14 @@ def registry_ingest_clean(spark: SparkSession, data_dir: str, output: str | None
     """Clean the registry export; with ``output``, write it and return the written table.
 
     The written table is partitioned by start year, so year-range queries
-    prune files, and sorted by sponsor within files.
+    prune files, and sorted by sponsor within files. The rebalance hint lets
+    adaptive execution split a heavy year over several writers instead of
+    one task per year.
     """
     clean = cleaning.clean_trials(load_raw(spark, data_dir))
     if output is None:
         return cleaning.clean_table(clean)
-    writer = (clean.repartition("start_year").sortWithinPartitions("sponsor")
+    writer = (clean.hint("rebalance", "start_year").sortWithinPartitions("start_year", "sponsor")
               .write.mode("overwrite").partitionBy("start_year"))
     if fmt == "parquet":
         writer.parquet(output)

@@ -99,9 +99,24 @@ def random_forest_termination_model(spark: SparkSession, data_dir: str) -> DataF
     return _model_job(spark, data_dir, "random_forest")
 
 
+MODEL_SETTINGS = "gbt:200:4:0.05:42|rf:200:8:sqrt:42|lr:1000:l2=1|split:0.2:42"
+
+
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
-    """Model folder for a registry: under the shared state folder, keyed by its path."""
-    return state_dir(spark, "models", os.path.abspath(table_path(data_dir, "trial_registry")))
+    """Model folder for a registry under the shared state folder.
+
+    The key covers the registry's path, size and modification time (when the
+    file system shows them), the feature order and the model settings, so a
+    changed registry or model definition never reuses an old model.
+    """
+    path = table_path(data_dir, "trial_registry")
+    try:
+        info = os.stat(path)
+        stamp = f"{info.st_size}:{int(info.st_mtime)}"
+    except OSError:
+        stamp = ""
+    return state_dir(spark, "models", os.path.abspath(path), stamp, ",".join(rules.FEATURE_ORDER),
+                     MODEL_SETTINGS)
 
 
 def train_and_save(spark: SparkSession, data_dir: str, model_dir: str, rounds: int = 200,

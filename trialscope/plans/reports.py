@@ -97,13 +97,18 @@ def flatten(panels: dict[str, DataFrame], report_name: bool = True) -> DataFrame
 
 
 def write_panels(panels: dict[str, DataFrame], path: str) -> None:
-    """Each panel to its own folder, partitioned by report name where it has a sponsor."""
+    """Each panel to its own folder, rows clustered by report name.
+
+    Reports are not folder partitions (that would be one folder per sponsor
+    and panel); files are range-clustered and sorted by report name instead,
+    so reading one report skips other files by their min/max statistics.
+    """
     for name, df in panels.items():
-        w = df.withColumn("report_name", C.slug("sponsor")) if "sponsor" in df.columns else df
-        writer = w.write.mode("overwrite")
+        w = df
         if "sponsor" in df.columns:
-            writer = writer.partitionBy("report_name")
-        writer.parquet(f"{path.rstrip('/')}/{name}")
+            w = (df.withColumn("report_name", C.slug("sponsor"))
+                 .repartitionByRange("report_name").sortWithinPartitions("report_name"))
+        w.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}")
 
 
 def all_sponsor_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
