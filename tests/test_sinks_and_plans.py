@@ -47,9 +47,16 @@ def test_script_files_ddl_first(spark):
 
 
 def _plan(df) -> str:
+    # Cached tables from other tests would replace parts of the plan.
+    df.sparkSession.catalog.clearCache()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _read_schemas(plan: str) -> list[str]:
+    import re
+    return re.findall(r"ReadSchema: (struct<[^\n]*)", plan)
+
+
 def test_cleaning_has_no_shuffle_and_no_python(spark, data_dir):
     plan = _plan(ingest.registry_ingest_clean(spark, data_dir))
     assert "Exchange" not in plan
@@ -65,8 +72,10 @@ def test_aggregates_stay_in_the_jvm(spark, data_dir):
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
-    plan = _plan(profiles.failure_rate_by_phase(spark, data_dir))
-    assert "brief_summary" not in plan and "locations" not in plan and "study_title" not in plan
+    schemas = _read_schemas(_plan(profiles.failure_rate_by_phase(spark, data_dir)))
+    assert schemas
+    for schema in schemas:
+        assert "brief_summary" not in schema and "locations" not in schema and "study_title" not in schema
 
 
 def test_sponsor_filter_reaches_the_scan(spark, data_dir):
