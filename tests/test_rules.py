@@ -241,3 +241,29 @@ def test_conform_keeps_extra_columns(spark):
     out = conform(df, REGISTRY_SCHEMA)
     assert out.first().enrollment == 12.0 and out.first().extra_col == "5"
     assert dict(out.dtypes)["extra_col"] == "string"
+
+
+def test_clip_upper_and_preview(spark):
+    df = spark.createDataFrame([(float(v), f"NCT{v:08d}") for v in (1, 2, 3, 4, 100)] + [(None, "NCT9")],
+                               "x double, nct_number string")
+    capped = sorted((r.x for r in profiles.clip_upper(df, "x", quantile=0.99).collect()),
+                    key=lambda v: (v is None, v))
+    assert capped[:4] == [1.0, 2.0, 3.0, 4.0] and math.isclose(capped[4], 96.16) and capped[5] is None
+    assert [r.x for r in profiles.clip_upper(df, "x", value=2.0).orderBy("nct_number").collect()][:3] == [1.0, 2.0, 2.0]
+    assert [r.nct_number for r in profiles.preview(df, ["nct_number"], 2).collect()] == ["NCT00000001", "NCT00000002"]
+
+
+def test_sponsor_history_fitted_on_training_rows(spark):
+    rows = spark.createDataFrame([("A", 1, True), ("A", 0, True), ("A", 1, False), ("B", 0, False)],
+                                 "sponsor string, is_failed int, train boolean")
+    train = rows.where("train")
+    out = sponsors.sponsor_history(rows, train, leave_one_out=True, in_fit="train").collect()
+    got = sorted((r.sponsor, r.is_failed, r.train, r.sponsor_history) for r in out)
+    assert got == [("A", 0, True, 1.0), ("A", 1, False, 0.5), ("A", 1, True, 0.0), ("B", 0, False, 0.5)]
+
+
+def test_class_balance_per_split(spark):
+    from trialscope.operators.split import class_balance
+    df = spark.createDataFrame([(0, True), (1, True), (0, False), (0, False)], "label int, is_test boolean")
+    got = {r.is_test: (r.completed, r.terminated, r.failure_pct) for r in class_balance(df, by=["is_test"]).collect()}
+    assert got == {True: (1, 1, 50.0), False: (2, 0, 0.0)}

@@ -239,3 +239,29 @@ def directory(trials: DataFrame, col: str, bucket: Column | None = None) -> Data
                          bucket if bucket is not None else string_bucket(F.col(col)))
     total = distinct.agg(F.count(F.lit(1))).scalar()
     return numbered.select(F.col("position").cast("bigint"), col, total.cast("bigint").alias("total"))
+
+
+def clip_upper(df: DataFrame, col: str, quantile: float | None = None, value: float | None = None,
+               by: Sequence[str] = (), out: str | None = None) -> DataFrame:
+    """Caps ``col`` at its exact per-group percentile, or at a constant; nulls stay null.
+
+    The percentile is a grouped aggregate joined back on the group keys (one
+    row per group), so each row is capped without a window over its group.
+    """
+    out = out or col
+    by = list(by)
+    if quantile is not None and by:
+        capped = df.join(df.groupBy(*by).agg(F.percentile(col, quantile).alias("__cap")), by)
+    elif quantile is not None:
+        capped = df.withColumn("__cap", df.agg(F.percentile(col, quantile)).scalar())
+    elif value is not None:
+        capped = df.withColumn("__cap", F.lit(float(value)))
+    else:
+        raise ValueError("give a quantile or a value")
+    v = F.col(col)
+    return capped.withColumn(out, F.when(v > F.col("__cap"), F.col("__cap")).otherwise(v)).drop("__cap")
+
+
+def preview(df: DataFrame, cols: Sequence[str], n: int = 8, order_by: str = "nct_number") -> DataFrame:
+    """The first ``n`` rows by trial number (a per-partition top-n, then a merge)."""
+    return df.orderBy(order_by).limit(n).select(*cols)

@@ -171,3 +171,25 @@ def top_yearly_trend(trials: DataFrame, n: int = 5) -> DataFrame:
     top = top_sponsors(trials, n)
     return restrict_to(trials, top).groupBy("sponsor", "start_year").agg(
         F.count(F.lit(1)).alias("trials"))
+
+
+def sponsor_history(rows: DataFrame, fit_on: DataFrame, leave_one_out: bool = False,
+                    in_fit: str | None = None) -> DataFrame:
+    """Sponsor failure history for ``rows`` learned from ``fit_on`` only (e.g. training rows).
+
+    Sums and counts of labels come from ``fit_on``; a sponsor absent there
+    gets the mean label of ``fit_on``. With ``leave_one_out`` a row that is
+    itself part of ``fit_on`` (its ``in_fit`` column is true) has its own
+    label taken out first. Adds ``sponsor_history``.
+    """
+    labelled = fit_on.where(F.col("is_failed").isNotNull())
+    overall = labelled.agg(F.avg("is_failed")).scalar()
+    per = labelled.groupBy("sponsor").agg(F.sum("is_failed").alias("__s"), F.count(F.lit(1)).alias("__k"))
+    joined = rows.join(per, "sponsor", "left")
+    s, k = F.coalesce(F.col("__s"), F.lit(0)), F.coalesce(F.col("__k"), F.lit(0))
+    if leave_one_out:
+        own = F.col(in_fit) & F.col("is_failed").isNotNull() if in_fit else F.lit(False)
+        s = F.when(own, s - F.col("is_failed")).otherwise(s)
+        k = F.when(own, k - 1).otherwise(k)
+    rate = F.when(k > 0, s / k).otherwise(overall)
+    return joined.withColumn("sponsor_history", rate.cast("double")).drop("__s", "__k")
