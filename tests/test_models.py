@@ -54,7 +54,7 @@ def test_importances(spark, trained):
 
 def test_batch_scores(spark, trained):
     data_dir, model_dir, _ = trained
-    scored = modelling.batch_trial_scoring(spark, data_dir, model_dir).cache()
+    scored = modelling.batch_trial_scoring(spark, data_dir, model_dir, write=False).cache()
     from trialscope.plans.ingest import load_trials
     assert scored.count() == load_trials(spark, data_dir).count()
     assert scored.where(~F.col("predicted_failure_prob").between(0, 1)).count() == 0
@@ -67,7 +67,7 @@ def test_scored_table_round_trips(spark, trained):
     for fmt in ("parquet", "csv"):
         out = os.path.join(tempfile.mkdtemp(prefix="scored-", dir="/tmp"), "scored")
         written = modelling.batch_trial_scoring(spark, data_dir, model_dir, output=out, fmt=fmt)
-        direct = modelling.batch_trial_scoring(spark, data_dir, model_dir)
+        direct = modelling.batch_trial_scoring(spark, data_dir, model_dir, write=False)
         assert written.dtypes == direct.dtypes
         assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0
 
@@ -109,7 +109,7 @@ def test_stream_answers_equal_batch(spark, trained):
     data_dir, model_dir, _ = trained
     run_dir = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     streamed = stream_requests.risk_request_stream_scoring(spark, data_dir, model_dir, run_dir)
-    batch = requests.risk_request_batch_scoring(spark, data_dir, model_dir)
+    batch = requests.risk_request_batch_scoring(spark, data_dir, model_dir, write=False)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 

@@ -58,7 +58,7 @@ def _read_schemas(plan: str) -> list[str]:
 
 
 def test_cleaning_has_no_shuffle_and_no_python(spark, data_dir):
-    plan = _plan(ingest.registry_ingest_clean(spark, data_dir))
+    plan = _plan(ingest.registry_ingest_clean(spark, data_dir, write=False))
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
@@ -110,3 +110,12 @@ def test_export_job_matches_sql_up_to_last_bit(spark, data_dir):
                 assert a == b
             else:
                 assert math.isclose(float(a), float(b), rel_tol=1e-12)
+
+
+def test_written_clean_table_round_trips(spark, data_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="clean-", dir="/tmp"), "clean")
+    written = ingest.registry_ingest_clean(spark, data_dir, output=out)
+    direct = ingest.registry_ingest_clean(spark, data_dir, write=False)
+    assert written.dtypes == direct.dtypes
+    assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0
+    assert all(name.startswith("start_year=") for name in os.listdir(out) if not name.startswith(("_", ".")))

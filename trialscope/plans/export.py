@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialscope.operators.cleaning import clean_table
 from trialscope.plans.ingest import load_trials
+from trialscope.session import output_dir
 from trialscope.sources import mysql
 
 
 def mysql_export_script(spark: SparkSession, data_dir: str, database: str = "clinical_trials",
-                        table: str = "trials", output: str | None = None) -> DataFrame:
-    """(kind, statement) rows; with ``output`` the script is also written, DDL file first."""
+                        table: str = "trials", output: str | None = None,
+                        write: bool = True) -> DataFrame:
+    """(kind, statement) rows of the script, which is also written as text files.
+
+    The DDL file is written before the INSERT files; ``output`` defaults to a
+    new folder under the shared state root.
+    """
     clean = clean_table(load_trials(spark, data_dir))
-    if output is not None:
-        mysql.write_sql_script(clean, output, table, database)
+    if write:
+        mysql.write_sql_script(clean, output_dir(spark, output, "sql-export"), table, database)
     return mysql.export_sql(clean, table, database)
 
 

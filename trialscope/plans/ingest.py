@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialscope.functions import rules
 from trialscope.operators import cleaning
+from trialscope.session import output_dir
 from trialscope.sources.registry import REGISTRY_SCHEMA, read_trials, table_path
 
 
@@ -31,17 +32,20 @@ def load_trials(spark: SparkSession, data_dir: str, sponsor: str | None = None)
 
 
 def registry_ingest_clean(spark: SparkSession, data_dir: str, output: str | None = None,
-                          fmt: str = "parquet") -> DataFrame:
-    """Clean the registry export; with ``output``, write it and return the written table.
+                          fmt: str = "parquet", write: bool = True) -> DataFrame:
+    """Clean the registry export, write it, and return the written table.
 
-    The written table is partitioned by start year, so year-range queries
-    prune files, and sorted by sponsor within files. The rebalance hint lets
+    ``output`` defaults to a new folder under the shared state root; with
+    ``write=False`` the cleaned table is returned without writing. The
+    written table is partitioned by start year, so year-range queries prune
+    files, and sorted by sponsor within files. The rebalance hint lets
     adaptive execution split a heavy year over several writers instead of
     one task per year.
     """
     clean = cleaning.clean_trials(load_raw(spark, data_dir))
-    if output is None:
+    if not write:
         return cleaning.clean_table(clean)
+    output = output_dir(spark, output, "cleaned")
     writer = (clean.hint("rebalance", "start_year").sortWithinPartitions("start_year", "sponsor")
               .write.mode("overwrite").partitionBy("start_year"))
     if fmt == "parquet":

@@ -18,7 +18,7 @@ from trialscope.functions import columns as C
 from trialscope.functions import rules
 from trialscope.operators import evaluation, features, models, split
 from trialscope.plans.ingest import load_trials
-from trialscope.session import cut_lineage, state_dir
+from trialscope.session import cut_lineage, output_dir, state_dir
 from trialscope.sources.registry import table_path
 
 SPLIT_KEYS = ["nct_number", *rules.FEATURE_ORDER, "label"]
@@ -226,14 +226,19 @@ SCORED_COLUMNS = ["nct_number", "sponsor", "phase_clean", "status_clean", "medic
 
 
 def batch_trial_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                        output: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Score every cleaned trial with the saved model; with ``output``, write and reread it."""
+                        output: str | None = None, fmt: str = "parquet", write: bool = True) -> DataFrame:
+    """Score every cleaned trial with the saved model, write the table and return it reread.
+
+    ``output`` defaults to a new folder under the shared state root; ``fmt``
+    is "parquet" or "csv". With ``write=False`` the scores are returned unwritten.
+    """
     from trialscope.sources.sinks import read_scored, write_scored
 
     art = models.load_artifacts(spark, ensure_model(spark, data_dir, model_dir))
     scored = score_trials(load_trials(spark, data_dir), art).select(*SCORED_COLUMNS)
-    if output is None:
+    if not write:
         return scored
+    output = output_dir(spark, output, "scored")
     write_scored(scored, output, fmt)
     return read_scored(spark, output, fmt)
 

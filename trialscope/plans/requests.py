@@ -12,6 +12,7 @@ from trialscope.functions import rules
 from trialscope.operators import models
 from trialscope.operators import requests as req
 from trialscope.plans.modelling import ensure_model
+from trialscope.session import output_dir
 from trialscope.sources.registry import read_risk_requests, table_path
 
 
@@ -19,25 +20,44 @@ def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_risk_requests(spark, table_path(data_dir, "risk_requests"))
 
 
-def validate_risk_requests(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Validated requests; with ``quarantine``, rejected rows are also written there."""
+def validate_risk_requests(spark: SparkSession, data_dir: str, quarantine: str | None = None,
+                           write: bool = True) -> DataFrame:
+    """Validated requests, read back after writing; rejected rows also go to ``quarantine``.
+
+    The validated table is written once (so validation runs once) and both
+    the returned rows and the quarantine come from it. Folders default to
+    new ones under the shared state root.
+    """
     out = req.validate_requests(load_requests(spark, data_dir))
-    if quarantine is not None:
-        out.where("NOT accepted").write.mode("append").parquet(quarantine)
-    return out
+    if not write:
+        return out
+    checked = output_dir(spark, None, "validated")
+    out.write.mode("overwrite").parquet(checked)
+    written = spark.read.parquet(checked)
+    written.where("NOT accepted").write.mode("append").parquet(
+        output_dir(spark, quarantine, "quarantine"))
+    return written
 
 
 def risk_request_batch_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None,
-                               answers: str | None = None, quarantine: str | None = None) -> DataFrame:
-    """One answer per request; with paths, answers and rejected requests are written."""
+                               answers: str | None = None, quarantine: str | None = None,
+                               write: bool = True) -> DataFrame:
+    """One answer per request, written with the rejected requests, and returned reread.
+
+    The answers carry the reasons, so the quarantine (rejected rows and their
+    reasons) is taken from the written answers. Folders default to new ones
+    under the shared state root.
+    """
     art = models.load_artifacts(spark, ensure_model(spark, data_dir, model_dir))
-    validated = req.validate_requests(load_requests(spark, data_dir))
-    out = req.score_requests(validated, art)
-    if answers is not None:
-        out.write.mode("append").parquet(answers)
-    if quarantine is not None:
-        validated.where("NOT accepted").write.mode("append").parquet(quarantine)
-    return out
+    out = req.score_requests(req.validate_requests(load_requests(spark, data_dir)), art)
+    if not write:
+        return out
+    answers = output_dir(spark, answers, "answers")
+    out.write.mode("append").parquet(answers)
+    written = spark.read.parquet(answers)
+    (written.where("NOT accepted").select("request_id", "received_at", "reasons")
+     .write.mode("append").parquet(output_dir(spark, quarantine, "quarantine")))
+    return written
 
 
 def _field_sql(field: str, kind: str, lower, lower_inclusive: bool, upper) -> tuple[str, str]:

@@ -72,6 +72,11 @@ def fresh_dir(spark: SparkSession, kind: str) -> str:
     return os.path.join(base, os.urandom(8).hex())
 
 
+def output_dir(spark: SparkSession, output: str | None, kind: str) -> str:
+    """``output`` if given, else a new folder for this run under the shared root."""
+    return output if output is not None else fresh_dir(spark, kind)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably (checkpoint to the shared folder).
 
