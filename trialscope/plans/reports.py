@@ -16,7 +16,7 @@ from trialscope.functions import columns as C
 from trialscope.operators import distributions, evaluation, forecast, profiles, risk, sponsors
 from trialscope.plans.evaluation import load_predictions
 from trialscope.plans.ingest import CLEANED_TRIALS_CTE, load_trials
-from trialscope.session import cut_lineage
+from trialscope.session import cut_lineage, output_dir
 from trialscope.sources.registry import read_report_requests, table_path
 
 BY = ["sponsor"]
@@ -173,11 +173,12 @@ def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sponsor_report_requests(spark: SparkSession, data_dir: str, n_suggestions: int = 20,
-                            reports_output: str | None = None) -> DataFrame:
+                            reports_output: str | None = None, write: bool = True) -> DataFrame:
     """Resolve each report request to a sponsor's scorecard, or suggest the largest sponsors.
 
-    Matching is exact. With ``reports_output`` the report panels of every
-    matched sponsor are written there, one partition per report name.
+    Matching is exact. The report panels of every matched sponsor are
+    written to ``reports_output`` (default: a new folder under the shared
+    state root), clustered by report name; ``write=False`` skips them.
     """
     requests = read_report_requests(spark, table_path(data_dir, "report_requests"))
     trials = load_trials(spark, data_dir)
@@ -191,10 +192,10 @@ def sponsor_report_requests(spark: SparkSession, data_dir: str, n_suggestions: i
         "request_id", "sponsor_name", found.alias("found"), "total_trials", "completed",
         "terminated", "failure_rate", "median_duration", "median_enrollment",
         F.when(~found, suggestions).alias("suggestions"))
-    if reports_output is not None:
+    if write:
         wanted = requests.select(F.col("sponsor_name").alias("sponsor")).distinct()
         matched = trials.join(wanted, "sponsor", "left_semi")
-        write_panels(sponsor_report(matched), reports_output)
+        write_panels(sponsor_report(matched), output_dir(spark, reports_output, "sponsor-reports"))
     return out
 
 
