@@ -187,7 +187,7 @@ def termination_model_training(spark: SparkSession, data_dir: str, model_dir: st
 
 
 def cross_validated_auc(spark: SparkSession, data_dir: str, folds: int = 5, rounds: int = 200,
-                        parallelism: int = 4) -> DataFrame:
+                        parallelism: int = 5) -> DataFrame:
     """Five-fold stratified AUC of each model on the training rows.
 
     The fifteen fits are independent Spark jobs, submitted ``parallelism``
@@ -205,7 +205,8 @@ def cross_validated_auc(spark: SparkSession, data_dir: str, folds: int = 5, roun
             "model", F.lit(k).alias("fold"), "auc")
         return cut_lineage(auc)
 
-    tasks = [(name, k) for name in models.MODEL_NAMES for k in range(1, folds + 1)]
+    # Longest fits first, so the slowest never runs alone at the end.
+    tasks = [(name, k) for name in reversed(models.MODEL_NAMES) for k in range(1, folds + 1)]
     results = parallel_map(fold_auc, tasks, parallelism)
     out = results[0]
     for r in results[1:]:

@@ -21,6 +21,10 @@ from trialscope.sources.registry import read_report_requests, table_path
 
 BY = ["sponsor"]
 
+# Cleaned-table columns the sponsor report panels read.
+REPORT_COLUMNS = ["sponsor", "start_year", "phase_clean", "status_clean", "is_failed", "medical_domain",
+                  "intervention_type", "funder_type", "log_enrollment", "duration_months", "enrollment"]
+
 
 def sponsor_report(trials: DataFrame, sponsor: str | None = None) -> dict[str, DataFrame]:
     """Scorecard and nine panels per sponsor (all sponsors when ``sponsor`` is None)."""
@@ -100,22 +104,21 @@ def write_panels(panels: dict[str, DataFrame], path: str) -> None:
     """Each panel to its own folder, rows clustered by report name.
 
     Reports are not folder partitions (that would be one folder per sponsor
-    and panel); files are range-clustered and sorted by report name instead,
-    so reading one report skips other files by their min/max statistics.
+    and panel). Rows are rebalanced by report name, so each report sits in
+    one file and adaptive execution sizes the files, and sorted by it, so
+    reading one report skips row groups by their min/max statistics.
     """
     for name, df in panels.items():
         w = df
         if "sponsor" in df.columns:
             w = (df.withColumn("report_name", C.slug("sponsor"))
-                 .repartitionByRange("report_name").sortWithinPartitions("report_name"))
+                 .hint("rebalance", "report_name").sortWithinPartitions("report_name"))
         w.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}")
 
 
 def all_sponsor_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sponsor reports for every sponsor in one job, named by sponsor (spaces to _, / to -)."""
-    trials = cut_lineage(load_trials(spark, data_dir).select(
-        "sponsor", "start_year", "phase_clean", "status_clean", "is_failed", "medical_domain",
-        "intervention_type", "funder_type", "log_enrollment", "duration_months", "enrollment"))
+    trials = cut_lineage(load_trials(spark, data_dir).select(*REPORT_COLUMNS))
     panels = sponsor_report(trials)
     if output is not None:
         write_panels(panels, output)
@@ -194,7 +197,7 @@ def sponsor_report_requests(spark: SparkSession, data_dir: str, n_suggestions: i
         F.when(~found, suggestions).alias("suggestions"))
     if write:
         wanted = requests.select(F.col("sponsor_name").alias("sponsor")).distinct()
-        matched = trials.join(wanted, "sponsor", "left_semi")
+        matched = cut_lineage(trials.join(wanted, "sponsor", "left_semi").select(*REPORT_COLUMNS))
         write_panels(sponsor_report(matched), output_dir(spark, reports_output, "sponsor-reports"))
     return out
 
