@@ -267,3 +267,23 @@ def test_class_balance_per_split(spark):
     df = spark.createDataFrame([(0, True), (1, True), (0, False), (0, False)], "label int, is_test boolean")
     got = {r.is_test: (r.completed, r.terminated, r.failure_pct) for r in class_balance(df, by=["is_test"]).collect()}
     assert got == {True: (1, 1, 50.0), False: (2, 0, 0.0)}
+
+
+def test_csv_export_bound_by_header(spark, tmp_path):
+    # A made-up two-row export with the registry's header spellings and an extra column.
+    text = ('"NCT Number","Study Status","Sponsor","Phases","Enrollment","Funder Type","Study Type",'
+            '"Start Date","Completion Date","Brief Summary","Extra Field"\n'
+            '"NCT00000001","COMPLETED","S01 Research","PHASE2","52","INDUSTRY","INTERVENTIONAL",'
+            '"05-03-2010","05-03-2011","line one\nline two","x"\n'
+            '"NCT00000002","TERMINATED","NA","PHASE3","abc","NIH","INTERVENTIONAL",'
+            '"01-01-2012","01-01-2013","","y"\n')
+    path = tmp_path / "export.csv"
+    path.write_text(text)
+    from trialscope.sources.registry import read_trials
+    raw = read_trials(spark, str(path), fmt="csv", multiline=True)
+    assert dict(raw.dtypes)["enrollment"] == "double" and dict(raw.dtypes)["extra_field"] == "string"
+    rows = {r.nct_number: r for r in raw.collect()}
+    assert rows["NCT00000001"].enrollment == 52.0 and rows["NCT00000002"].enrollment is None
+    assert rows["NCT00000001"].brief_summary == "line one\nline two"
+    clean = cleaning.clean_trials(raw).collect()
+    assert [r.nct_number for r in clean] == ["NCT00000001"]

@@ -76,14 +76,6 @@ def phase_order(label) -> Column:
                       F.lit(len(rules.PHASE_ORDER) + 1))
 
 
-def phase_label_rank(label) -> Column:
-    """Rank of a cleaned phase label (Phase 1/2 is 1.5, Unknown 0)."""
-    ranks = {}
-    for label_, rank in rules.PHASES.values():
-        ranks[label_] = rank
-    return F.coalesce(F.try_element_at(_literal_map(ranks), _col(label)), F.lit(0.0))
-
-
 def status_clean(c) -> Column:
     """Status label for the four listed codes, null otherwise."""
     return F.try_element_at(_literal_map(rules.STATUSES), _col(c))
@@ -195,6 +187,3 @@ def stand_in_score(nct_number, enrollment) -> Column:
     bump = F.when(_col(enrollment) < 13, F.lit(250)).otherwise(F.lit(0))
     return ((d * 37) % 300 + bump).cast("double") / 1000.0
 
-
-def try_divide(a, b) -> Column:
-    return F.try_divide(_col(a), _col(b))

@@ -40,7 +40,3 @@ def complete_grid(cells: DataFrame, row_keys: Sequence[str], col_key: str,
     present = cells.select(*by, col_key).distinct()
     return filled.join(present, on=[*by, col_key], how="left_semi")
 
-
-def observed_categories(df: DataFrame, col: str) -> list[str]:
-    """Distinct non-null values of a low-cardinality column (a small aggregate)."""
-    return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
