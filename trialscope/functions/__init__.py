@@ -1,0 +1 @@
+"""Rule tables and Column expressions."""

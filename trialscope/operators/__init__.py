@@ -1,0 +1 @@
+"""DataFrame operators that the jobs are built from."""

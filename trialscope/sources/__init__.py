@@ -1,0 +1 @@
+"""Readers and writers: registry export, service tables, scored tables, SQL script."""

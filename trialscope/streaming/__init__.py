@@ -1,0 +1 @@
+"""Structured Streaming jobs for risk-scoring requests."""
