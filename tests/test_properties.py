@@ -130,3 +130,20 @@ def test_directory_numbering(spark, data_dir, trials):
 
 def test_data_dir_from_environment():
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_single_sponsor_report_equals_all_sponsor_report(trials):
+    from trialscope.operators import risk
+    from trialscope.plans.reports import flatten, risk_dashboard, sponsor_report
+    sponsor = trials.groupBy("sponsor").count().orderBy(F.desc("count"), "sponsor").first().sponsor
+    for build, data in ((sponsor_report, trials), (risk_dashboard, risk.with_stand_in_score(trials))):
+        whole = flatten(build(data)).where(F.col("sponsor") == sponsor)
+        single = flatten(build(data, sponsor))
+        assert whole.exceptAll(single).count() == 0 and single.exceptAll(whole).count() == 0
+        assert single.count() > 0
+
+
+def test_unknown_sponsor_report_is_empty(trials):
+    from trialscope.plans.reports import flatten, sponsor_report
+    # A made-up sponsor name that no trial has.
+    assert flatten(sponsor_report(trials, "No Such Sponsor Ltd")).count() == 0
