@@ -134,11 +134,15 @@ def text_classes(raw: DataFrame) -> DataFrame:
     """Labels, ranks and outcome for every raw row (no rows dropped)."""
     df = apply_null_tokens(raw.select("nct_number", "phases", "study_status",
                                       "interventions", "study_design"))
-    return (classify(df.withColumn("conditions", F.lit(None).cast("string")))
-            .select("nct_number", "phase_clean",
-                    C.phase_rank("phases").alias("phase_rank"),
-                    "status_clean", "is_failed", "intervention_type",
-                    "masking_type", "allocation_type"))
+    return df.select(
+        "nct_number",
+        C.phase_clean("phases").alias("phase_clean"),
+        C.phase_rank("phases").alias("phase_rank"),
+        C.status_clean("study_status").alias("status_clean"),
+        C.is_failed("study_status").alias("is_failed"),
+        C.intervention_type("interventions").alias("intervention_type"),
+        C.masking_type("study_design").alias("masking_type"),
+        C.allocation_type("study_design").alias("allocation_type"))
 
 
 def domain_classes(raw: DataFrame) -> DataFrame:
