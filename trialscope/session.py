@@ -38,8 +38,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job state, from ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a fresh scratch folder, which is
-    then recorded in the session so every job of the run uses the same one.
+    A local session without the setting gets a fresh scratch folder, which the
+    Spark context then remembers, so every job of the run uses the same one.
     A cluster session without the setting is an error: executors must not
     write state to machine-local folders.
     """
@@ -50,7 +50,6 @@ def shared_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for job state")
         root = tempfile.mkdtemp(prefix="trialscope-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -63,13 +62,8 @@ def state_dir(spark: SparkSession, kind: str, *key: str) -> str:
 
 
 def fresh_dir(spark: SparkSession, kind: str) -> str:
-    """A new, empty folder under the shared root, unique to this call."""
-    base = os.path.join(shared_root(spark), kind)
-    if base.startswith("/") or base.startswith("file:"):
-        local = base[5:] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(dir=local)
-    return os.path.join(base, os.urandom(8).hex())
+    """A new folder name under the shared root, unique to this call; Spark creates it on write."""
+    return os.path.join(shared_root(spark), kind, os.urandom(8).hex())
 
 
 def output_dir(spark: SparkSession, output: str | None, kind: str) -> str:
