@@ -30,7 +30,7 @@ from trialscope.llm.tables import read_table, texts
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Pre-tokens whose ids a worker remembers at most, and the longest of them in characters.
-REMEMBERED, REMEMBERED_CHARS = 400_000, 40
+REMEMBERED, REMEMBERED_CHARS = 1_000_000, 40
 
 
 class PerfectHash:
@@ -92,6 +92,7 @@ class Codec:
         self.ids = [int(rank) for _, rank in pairs]
         self.bytes_of = dict(zip(self.ids, tokens))
         self.vocabulary = PerfectHash(tokens)
+        self.rank_of = dict(zip(tokens, self.ids))  # for the many short runs tried while merging
         self.known: dict[str, tuple[int, ...]] = {}
 
     def rank(self, token: bytes) -> int | None:
@@ -100,33 +101,25 @@ class Codec:
 
     def merged(self, piece: bytes) -> tuple[int, ...]:
         """Ids of a pre-token that is not in the vocabulary as a whole."""
-        n = len(piece)
+        rank_of, n = self.rank_of, len(piece)
         end = list(range(1, n + 1))  # where the run that starts here ends; 0 once it is merged into another
-        before = list(range(-1, n - 1))
-        heap = []
-
-        def offer(i: int) -> None:
-            j = end[i]
-            if j < n:
-                rank = self.rank(piece[i:end[j]])
-                if rank is not None:
-                    heapq.heappush(heap, (rank, i, j, end[j]))
-
-        for i in range(n - 1):
-            offer(i)
+        before = list(range(-1, n))
+        heap = [(rank, i, i + 1, i + 2) for i in range(n - 1)
+                if (rank := rank_of.get(piece[i:i + 2])) is not None]
+        heapq.heapify(heap)
         while heap:
             _, i, j, k = heapq.heappop(heap)
             if end[i] != j or end[j] != k:
                 continue  # one of the two runs has changed since
-            end[i], end[j] = k, 0
-            if k < n:
-                before[k] = i
-            offer(i)
-            if before[i] >= 0:
-                offer(before[i])
+            end[i], end[j], before[k] = k, 0, i
+            if k < n and (rank := rank_of.get(piece[i:end[k]])) is not None:
+                heapq.heappush(heap, (rank, i, k, end[k]))
+            h = before[i]
+            if h >= 0 and (rank := rank_of.get(piece[h:k])) is not None:
+                heapq.heappush(heap, (rank, h, i, k))
         ids, i = [], 0
         while i < n:
-            ids.append(self.rank(piece[i:end[i]]))
+            ids.append(rank_of[piece[i:end[i]]])
             i = end[i]
         return tuple(ids)
 
