@@ -19,6 +19,7 @@ import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 import xxhash
@@ -168,7 +169,7 @@ def encoded(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "ids": [codec().encode(t) for t in b["text"]]})
+            yield pd.DataFrame({"doc_id": b["doc_id"], "ids": [np.array(codec().encode(t), dtype=np.int32) for t in b["text"]]})
 
     rows = texts(docs)
     return rows.mapInPandas(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
@@ -186,9 +187,13 @@ def decoded(tokens: DataFrame, rank_file: str) -> DataFrame:
     return tokens.mapInPandas(run, f"doc_id {tokens.schema['doc_id'].dataType.simpleString()}, text string")
 
 
-def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Digests of every document's ids and of the bytes they decode to, made in one pass."""
+def round_trip(docs: DataFrame, rank_file: str, with_ids: bool = False) -> DataFrame:
+    """Digests of every document's ids and of the bytes they decode to, made in one pass.
+
+    ``with_ids`` adds the ids themselves.
+    """
     codec = codec_source(docs.sparkSession, rank_file)
+    columns = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -196,12 +201,13 @@ def round_trip(docs: DataFrame, rank_file: str) -> DataFrame:
             for doc_id, text in zip(b["doc_id"], b["text"]):
                 ids = codec().encode(text)
                 rows.append((doc_id, len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
-                             hashlib.sha256(codec().decode(ids)).hexdigest()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                             hashlib.sha256(codec().decode(ids)).hexdigest(),
+                             *[np.array(ids, dtype=np.int32)] * with_ids))
+            yield pd.DataFrame(rows, columns=columns)
 
     rows = texts(docs)
     return rows.mapInPandas(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, "
-                                 "ids_sha256 string, decoded_sha256 string")
+                                 "ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
