@@ -8,15 +8,19 @@ seldom stand in a prefix. Any order gives the same links.
 
 1. Texts with equal sets are one set from here on.
 2. Sets with the same size and prefix form a group; only groups enter the join.
-3. Each prefix shingle's groups are paired with one of them, the hub. Pairs whose
-   sizes differ too much are dropped; the others are expanded to their members
-   and verified on the full sets. This finds most components in work that grows
+3. Each prefix shingle's groups are paired with one of them, the hub. Pairs that
+   sizes or sketches rule out are dropped; the others are expanded to their
+   members and verified on the full sets. This finds most components in work that grows
    with the number of prefix shingles, however large a family of copies is.
 4. What is left are shingles whose groups lie in several components. There, all
    groups outside the largest component are paired with all groups of other
    components, and verified. No link between components is missed, and none
    inside one is computed again.
 
+A sketch holds, for each of 512 buckets, whether the set has an odd number of
+shingles there. Two sketches differ in no more bits than their sets differ in
+shingles, so it rules out pairs without ever losing a link.
+
 Texts without words have no shingles and link with nothing. A text with fewer
 words than a shingle has its whole word sequence as its only shingle. Null texts
 count as empty. Sets are compared by 64-bit hashes of shingles.
@@ -25,11 +29,13 @@ count as empty. Sets are compared by 64-bit hashes of shingles.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.llm.components import connected_components
@@ -40,6 +46,7 @@ from trialscope.session import cut_lineage
 WIDTH, PERCENT = 5, 80
 #: Hash buckets whose texts are counted to put shingles in order.
 BUCKET_BITS = 18
+SKETCH_BITS = 512
 #: Ids that are sent to every executor at most; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -64,6 +71,11 @@ def bucket_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes.view(np.uint64) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    odd = np.bincount(hashes & (SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def bucket_counts(rows: DataFrame, width: int) -> np.ndarray:
     """How many (text, shingle) pairs of ``rows`` fall into each bucket."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,7 +94,10 @@ def bucket_counts(rows: DataFrame, width: int) -> np.ndarray:
 
 
 def with_prefixes(rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n, set_id, prefix): the size, identity and prefix of every text's set."""
+    """(doc_id, n, set_id, prefix_id, prefix, sketch) of every text's set.
+
+    set_id identifies the set, prefix_id its size and prefix, both as 128-bit hashes.
+    """
     counts = rows.sparkSession.sparkContext.broadcast(bucket_counts(rows, width))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,10 +107,13 @@ def with_prefixes(rows: DataFrame, width: int, percent: int) -> DataFrame:
                 s = shingles(text, width)
                 order = np.lexsort((s, counts.value[bucket_of(s)]))
                 length = len(s) + percent * len(s) // -100 + 1 if len(s) else 0
-                found.append((doc_id, len(s), xxhash.xxh3_128_digest(s.tobytes()), s[order[:length]]))
-            yield pd.DataFrame(found, columns=["doc_id", "n", "set_id", "prefix"])
+                prefix = s[order[:length]]
+                found.append((doc_id, len(s), xxhash.xxh3_128_digest(s.tobytes()),
+                              xxhash.xxh3_128_digest(prefix.tobytes(), seed=len(s)), prefix, sketch(s)))
+            yield pd.DataFrame(found, columns=["doc_id", "n", "set_id", "prefix_id", "prefix", "sketch"])
 
-    return rows.mapInPandas(run, "doc_id long, n long, set_id binary, prefix array<long>")
+    return rows.mapInPandas(run, "doc_id long, n long, set_id binary, prefix_id binary, prefix array<long>, "
+                                 "sketch array<long>")
 
 
 def kept_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -110,8 +128,21 @@ def without_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+def possible(a: str, b: str, percent: int) -> Column:
+    """Whether sets of the sizes n_a, n_b with sketch_a, sketch_b may be similar enough.
+
+    Similar sets differ in at most (100 - percent) / (100 + percent) of their
+    summed sizes. A group of several sets has no sketch and is ruled out by size only.
+    """
+    total = F.col(f"n_{a}") + F.col(f"n_{b}")
+    differing = reduce(add, [F.bit_count(F.get(f"sketch_{a}", F.lit(i)).bitwiseXOR(F.get(f"sketch_{b}", F.lit(i))))
+                             for i in range(SKETCH_BITS // 64)])
+    least = F.greatest(F.abs(F.col(f"n_{a}") - F.col(f"n_{b}")), F.coalesce(differing, F.lit(0)))
+    return (100 + percent) * least <= (100 - percent) * total
+
+
+def verified(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of documents of ``rows`` whose full sets are similar enough."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             linked = []
@@ -121,14 +152,13 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield b.loc[linked, ["a", "b"]]
 
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .select("a", "b", "set_a", "set_b").mapInPandas(run, "a long, b long"))
-
-
-def similar_sizes(a: str, b: str, percent: int):
-    """Sets can only be similar enough if the smaller has ``percent`` of the larger one's size."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+    pairs = cut_lineage(pairs.distinct())
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    sets = cut_lineage(with_shingles(kept_rows(rows, ids), width))
+    return cut_lineage(
+        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
+        .select("a", "b", "set_a", "set_b").mapInPandas(run, "a long, b long"))
 
 
 def linked_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -140,27 +170,28 @@ def linked_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     every = cut_lineage(with_prefixes(rows, width, percent))
     # One document stands for all with an equal set.
     sets = cut_lineage(every.where("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-        .withColumn("group", F.xxhash64("n", "prefix")))
-    groups = sets.groupBy("group").agg(F.min("doc_id").alias("first"), F.first("n").alias("n"),
-                                       F.first("prefix").alias("prefix"), F.count("*").alias("members"))
-    postings = groups.select("group", "first", "n", "members", F.explode("prefix").alias("token"))
-    hubs = (postings.groupBy("token").agg(F.min(F.struct("first", "group", "n")).alias("hub"), F.count("*").alias("in_groups"),
-                                          F.max("members").alias("most"))
-            .where("in_groups > 1 or most > 1").select("token", "hub"))
-    shared = cut_lineage(postings.join(hubs, "token"))
-    members = sets.select("doc_id", "group", "n")
-    wanted = shared.select("group").distinct().join(members, "group").select("doc_id").distinct()
-    full = cut_lineage(with_shingles(kept_rows(rows, wanted), width))
-
-    near = (shared.where(similar_sizes("n", "hub.n", percent))
-            .select("group", F.col("hub.first").alias("a")).distinct())
-    own = groups.where("members > 1").select("group", F.col("first").alias("a"))
-    pairs = near.union(own).join(members, "group").select("a", F.col("doc_id").alias("b")).where("a <> b").distinct()
-    links = cut_lineage(verified(pairs, full, percent))
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", "prefix_id", "prefix", "sketch")]))
+    groups = cut_lineage(sets.groupBy("prefix_id").agg(
+        F.min("doc_id").alias("group"), (F.count("*") > 1).alias("several"),
+        *[F.first(c).alias(c) for c in ("n", "prefix", "sketch")])
+        .withColumn("sketch", F.when(~F.col("several"), F.col("sketch"))))
+    members = cut_lineage(sets.select("prefix_id", "doc_id").join(groups.select("prefix_id", "group"), "prefix_id")
+                          .select("group", "doc_id"))
+    postings = groups.select("group", "several", F.explode("prefix").alias("token"))
+    hubs = (postings.groupBy("token").agg(F.min("group").alias("hub"), F.count("*").alias("in_groups"),
+                                          F.max("several").alias("any_several"))
+            .where("in_groups > 1 or any_several").select("token", "hub"))
+    shared = cut_lineage(postings.join(hubs, "token").select("token", "group", "hub"))
+    near = (shared.where("hub <> group").select("group", "hub").distinct()
+            .join(described(groups, "a"), F.col("hub") == F.col("group_a"))
+            .join(described(groups, "b"), F.col("group") == F.col("group_b"))
+            .where(possible("a", "b", percent)).select("group", F.col("hub").alias("a")))
+    pairs = (near.join(members, "group").select("a", F.col("doc_id").alias("b"))
+             .union(members.where("group <> doc_id").select("group", "doc_id")))
+    links = verified(pairs, rows, width, percent)
     placed = connected_components(links)
 
-    between = cut_lineage(verified(pairs_between(shared, members, placed, percent), full, percent))
+    between = verified(pairs_between(shared, groups, members, placed, percent), rows, width, percent)
     if not between.isEmpty():
         placed = connected_components(links.union(between))
     of_set = cut_lineage(sets.join(placed, sets.doc_id == placed.node, "left")
@@ -178,7 +209,13 @@ def with_shingles(rows: DataFrame, width: int) -> DataFrame:
     return rows.mapInPandas(run, "doc_id long, shingles binary")
 
 
-def pairs_between(shared: DataFrame, members: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+def described(groups: DataFrame, side: str) -> DataFrame:
+    """Sizes and sketches of groups, with ``side`` at the end of each name."""
+    return groups.select(*[F.col(c).alias(f"{c}_{side}") for c in ("group", "n", "sketch")])
+
+
+def pairs_between(shared: DataFrame, groups: DataFrame, members: DataFrame, placed: DataFrame,
+                  percent: int) -> DataFrame:
     """Pairs (a, b) of members of different components that share a prefix shingle.
 
     A group is cut into the parts that lie in one component each. Of every
@@ -186,25 +223,31 @@ def pairs_between(shared: DataFrame, members: DataFrame, placed: DataFrame, perc
     a large family of copies is never paired with itself.
     """
     located = cut_lineage(members.join(placed, members.doc_id == placed.node, "left")
-                          .select("doc_id", "group", "n", F.coalesce("component", "doc_id").alias("component")))
+                          .select("doc_id", "group", F.coalesce("component", "doc_id").alias("component")))
     parts = located.select("group", "component").distinct()
-    entries = shared.select("token", "group", "n").join(parts, "group")
+    entries = shared.select("token", "group").join(parts, "group")
     sizes = entries.groupBy("token", "component").agg(F.count("*").alias("entries"))
     largest = (sizes.groupBy("token").agg(F.max(F.struct("entries", "component")).alias("top"), F.count("*").alias("parts"))
                .where("parts > 1").select("token", F.col("top.component").alias("largest")))
     mixed = cut_lineage(entries.join(largest, "token"))
-    left = mixed.where("component <> largest").select(
-        "token", F.col("group").alias("group_a"), F.col("component").alias("component_a"), F.col("n").alias("n_a"))
-    right = mixed.select("token", "largest", F.col("group").alias("group_b"), F.col("component").alias("component_b"),
-                         F.col("n").alias("n_b"))
-    met = (left.join(right, "token")
-           .where((F.col("component_a") < F.col("component_b"))
-                  | (F.col("component_b") == F.col("largest")) & (F.col("component_a") > F.col("component_b")))
-           .where(similar_sizes("n_a", "n_b", percent))
+
+    def side(of: DataFrame, name: str) -> DataFrame:
+        return (of.withColumnRenamed("component", f"component_{name}")
+                .join(described(groups, name), F.col("group") == F.col(f"group_{name}")).drop("group"))
+
+    left = side(mixed.where("component <> largest").drop("largest"), "a")
+    right = side(mixed, "b")
+    once = ((F.col("component_a") < F.col("component_b"))
+            | (F.col("component_b") == F.col("largest")) & (F.col("component_a") > F.col("component_b")))
+    met = (left.join(right, (left.token == right.token) & once & possible("a", "b", percent))
            .select("group_a", "component_a", "group_b", "component_b").distinct())
-    a = located.select(F.col("group").alias("group_a"), F.col("component").alias("component_a"), F.col("doc_id").alias("a"))
-    b = located.select(F.col("group").alias("group_b"), F.col("component").alias("component_b"), F.col("doc_id").alias("b"))
-    return met.join(a, ["group_a", "component_a"]).join(b, ["group_b", "component_b"]).select("a", "b")
+
+    def expanded(name: str) -> DataFrame:
+        return located.select(F.col("group").alias(f"group_{name}"), F.col("component").alias(f"component_{name}"),
+                              F.col("doc_id").alias(name))
+
+    return (met.join(expanded("a"), ["group_a", "component_a"]).join(expanded("b"), ["group_b", "component_b"])
+            .select("a", "b"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
