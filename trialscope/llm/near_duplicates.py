@@ -19,7 +19,8 @@ seldom stand in a prefix. Any order gives the same links.
 
 A sketch holds, for each of 512 buckets, whether the set has an odd number of
 shingles there. Two sketches differ in no more bits than their sets differ in
-shingles, so it rules out pairs without ever losing a link.
+shingles, so it rules out pairs without ever losing a link. Folded to a quarter, it does
+so already where groups meet.
 
 Texts without words have no shingles and link with nothing. A text with fewer
 words than a shingle has its whole word sequence as its only shingle. Null texts
@@ -76,6 +77,12 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def folded(part: int) -> Column:
+    """One half of the sketch's words as one word, which is a sketch with fewer buckets."""
+    words = SKETCH_BITS // 128
+    return reduce(Column.bitwiseXOR, [F.get("sketch", F.lit(part * words + i)) for i in range(words)])
+
+
 def bucket_counts(rows: DataFrame, width: int) -> np.ndarray:
     """How many (text, shingle) pairs of ``rows`` fall into each bucket."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,17 +135,30 @@ def without_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti")
 
 
+def within_reach(differing: Column, n_a: str, n_b: str, percent: int) -> Column:
+    """Similar sets differ in at most (100 - percent) / (100 + percent) of their summed sizes."""
+    return (100 + percent) * differing <= (100 - percent) * (F.col(n_a) + F.col(n_b))
+
+
 def possible(a: str, b: str, percent: int) -> Column:
-    """Whether sets of the sizes n_a, n_b with sketch_a, sketch_b may be similar enough.
+    """Whether groups of the sizes n_a, n_b with the folded sketches low_, high_ may have similar members.
 
-    Similar sets differ in at most (100 - percent) / (100 + percent) of their
-    summed sizes. A group of several sets has no sketch and is ruled out by size only.
+    A group of several sets has no sketch and is ruled out by size only.
     """
-    total = F.col(f"n_{a}") + F.col(f"n_{b}")
-    differing = reduce(add, [F.bit_count(F.get(f"sketch_{a}", F.lit(i)).bitwiseXOR(F.get(f"sketch_{b}", F.lit(i))))
-                             for i in range(SKETCH_BITS // 64)])
+    differing = reduce(add, [F.bit_count(F.col(f"{half}_{a}").bitwiseXOR(F.col(f"{half}_{b}")))
+                             for half in ("low", "high")])
     least = F.greatest(F.abs(F.col(f"n_{a}") - F.col(f"n_{b}")), F.coalesce(differing, F.lit(0)))
-    return (100 + percent) * least <= (100 - percent) * total
+    return within_reach(least, f"n_{a}", f"n_{b}", percent)
+
+
+def within_sketches(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (a, b) that their full sketches do not rule out."""
+    differing = reduce(add, [F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i))))
+                             for i in range(SKETCH_BITS // 64)])
+    a, b = [sets.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+            for x in ("a", "b")]
+    return (pairs.distinct().join(a, "a").join(b, "b")
+            .where(within_reach(differing, "n_a", "n_b", percent)).select("a", "b"))
 
 
 def verified(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
@@ -152,7 +172,7 @@ def verified(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> Dat
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
             yield b.loc[linked, ["a", "b"]]
 
-    pairs = cut_lineage(pairs.distinct())
+    pairs = cut_lineage(pairs)
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = cut_lineage(with_shingles(kept_rows(rows, ids), width))
     return cut_lineage(
@@ -170,11 +190,12 @@ def linked_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     every = cut_lineage(with_prefixes(rows, width, percent))
     # One document stands for all with an equal set.
     sets = cut_lineage(every.where("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", "prefix_id", "prefix", "sketch")]))
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", "prefix_id", "prefix", "sketch")])
+        .withColumn("low", folded(0)).withColumn("high", folded(1)))
     groups = cut_lineage(sets.groupBy("prefix_id").agg(
         F.min("doc_id").alias("group"), (F.count("*") > 1).alias("several"),
-        *[F.first(c).alias(c) for c in ("n", "prefix", "sketch")])
-        .withColumn("sketch", F.when(~F.col("several"), F.col("sketch"))))
+        *[F.first(c).alias(c) for c in ("n", "prefix")],
+        *[F.when(F.count("*") == 1, F.first(c)).alias(c) for c in ("low", "high")]))
     members = cut_lineage(sets.select("prefix_id", "doc_id").join(groups.select("prefix_id", "group"), "prefix_id")
                           .select("group", "doc_id"))
     postings = groups.select("group", "several", F.explode("prefix").alias("token"))
@@ -188,10 +209,11 @@ def linked_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
             .where(possible("a", "b", percent)).select("group", F.col("hub").alias("a")))
     pairs = (near.join(members, "group").select("a", F.col("doc_id").alias("b"))
              .union(members.where("group <> doc_id").select("group", "doc_id")))
-    links = verified(pairs, rows, width, percent)
+    links = verified(within_sketches(pairs, sets, percent), rows, width, percent)
     placed = connected_components(links)
 
-    between = verified(pairs_between(shared, groups, members, placed, percent), rows, width, percent)
+    pairs = pairs_between(shared, groups, members, placed, percent)
+    between = verified(within_sketches(pairs, sets, percent), rows, width, percent)
     if not between.isEmpty():
         placed = connected_components(links.union(between))
     of_set = cut_lineage(sets.join(placed, sets.doc_id == placed.node, "left")
@@ -211,7 +233,7 @@ def with_shingles(rows: DataFrame, width: int) -> DataFrame:
 
 def described(groups: DataFrame, side: str) -> DataFrame:
     """Sizes and sketches of groups, with ``side`` at the end of each name."""
-    return groups.select(*[F.col(c).alias(f"{c}_{side}") for c in ("group", "n", "sketch")])
+    return groups.select(*[F.col(c).alias(f"{c}_{side}") for c in ("group", "n", "low", "high")])
 
 
 def pairs_between(shared: DataFrame, groups: DataFrame, members: DataFrame, placed: DataFrame,
@@ -224,21 +246,21 @@ def pairs_between(shared: DataFrame, groups: DataFrame, members: DataFrame, plac
     """
     located = cut_lineage(members.join(placed, members.doc_id == placed.node, "left")
                           .select("doc_id", "group", F.coalesce("component", "doc_id").alias("component")))
-    parts = located.select("group", "component").distinct()
+    parts = (located.select("group", "component").distinct()
+             .join(groups.select("group", "n", "low", "high"), "group"))
     entries = shared.select("token", "group").join(parts, "group")
     sizes = entries.groupBy("token", "component").agg(F.count("*").alias("entries"))
     largest = (sizes.groupBy("token").agg(F.max(F.struct("entries", "component")).alias("top"), F.count("*").alias("parts"))
                .where("parts > 1").select("token", F.col("top.component").alias("largest")))
-    mixed = cut_lineage(entries.join(largest, "token"))
+    mixed = cut_lineage(entries.join(largest, "token")
+                        .withColumn("in_largest", F.col("component") == F.col("largest")).drop("largest"))
 
     def side(of: DataFrame, name: str) -> DataFrame:
-        return (of.withColumnRenamed("component", f"component_{name}")
-                .join(described(groups, name), F.col("group") == F.col(f"group_{name}")).drop("group"))
+        return of.select("token", *[F.col(c).alias(f"{c}_{name}")
+                                    for c in ("group", "component", "n", "low", "high", "in_largest")])
 
-    left = side(mixed.where("component <> largest").drop("largest"), "a")
-    right = side(mixed, "b")
-    once = ((F.col("component_a") < F.col("component_b"))
-            | (F.col("component_b") == F.col("largest")) & (F.col("component_a") > F.col("component_b")))
+    left, right = side(mixed.where("not in_largest"), "a"), side(mixed, "b")
+    once = (F.col("component_a") < F.col("component_b")) | F.col("in_largest_b")
     met = (left.join(right, (left.token == right.token) & once & possible("a", "b", percent))
            .select("group_a", "component_a", "group_b", "component_b").distinct())
 
