@@ -91,8 +91,9 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     for field, kind, lower, lower_inclusive, upper in rules.REQUEST_FIELDS:
         reason, value = _field_checks(F.col(f"__x_{field}"), F.col(f"__t_{field}"),
                                       F.col(f"__s_{field}"), field, kind, lower, lower_inclusive, upper)
-        reasons.append(reason)
-        values[field] = value.cast(OUTPUT_TYPES.get(field, TYPED[kind]))
+        values[field] = value.try_cast(OUTPUT_TYPES.get(field, TYPED[kind]))
+        # A number that its column can't hold is out of range, whatever the field's bounds.
+        reasons.append(F.coalesce(reason, F.when(values[field].isNull(), F.lit(f"{field}: out of range"))))
     is_object = F.col("__obj")
     checked = typed.select("*", *[r.alias(f"__r_{f}") for (f, *_), r in zip(rules.REQUEST_FIELDS, reasons)])
     checked = checked.select("request_id", "received_at", "__obj",

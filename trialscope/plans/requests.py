@@ -6,6 +6,8 @@ Answers use the served model of the registry in the same data folder
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trialscope.functions import rules
@@ -52,11 +54,12 @@ def risk_request_batch_scoring(spark: SparkSession, data_dir: str, model_dir: st
     out = req.score_requests(req.validate_requests(load_requests(spark, data_dir)), art)
     if not write:
         return out
-    answers = output_dir(spark, answers, "answers")
-    out.write.mode("append").parquet(answers)
+    run = f"run={os.urandom(8).hex()}"  # earlier runs' answers in the same folder stay apart
+    answers = os.path.join(output_dir(spark, answers, "answers"), run)
+    out.write.parquet(answers)
     written = spark.read.parquet(answers)
     (written.where("NOT accepted").select("request_id", "received_at", "reasons")
-     .write.mode("append").parquet(output_dir(spark, quarantine, "quarantine")))
+     .write.parquet(os.path.join(output_dir(spark, quarantine, "quarantine"), run)))
     return written
 
 

@@ -71,9 +71,13 @@ def _snake(name: str) -> str:
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Bind columns by (snake-cased) name to ``schema``; extra columns stay, as strings.
 
-    Declared columns missing from the input appear as typed nulls.
+    Declared columns missing from the input appear as typed nulls. Columns
+    whose names become equal are an error, as one would replace the other.
     """
     by_name = {_snake(c): c for c in df.columns}
+    if len(by_name) < len(df.columns):
+        lost = sorted(set(df.columns) - set(by_name.values()))
+        raise ValueError(f"columns with the name of another one: {', '.join(lost)}")
     cols = []
     for field in schema.fields:
         src = by_name.pop(field.name, None)
@@ -89,11 +93,12 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
-               fmt: str = "parquet", multiline: bool = False) -> DataFrame:
+               fmt: str = "parquet", multiline: bool = True) -> DataFrame:
     """Read a Parquet or CSV table and conform it to ``schema``.
 
-    CSV is read as text with a header; ``multiline`` allows quoted newlines
-    (such files cannot be split, so convert them to Parquet once).
+    CSV is read as text with a header. Quoted newlines are part of a value;
+    such files cannot be split, so convert them to Parquet once, or pass
+    ``multiline=False`` for files known to have none.
     """
     if fmt == "parquet":
         raw = spark.read.parquet(path)
@@ -106,7 +111,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_trials(spark: SparkSession, path: str, fmt: str = "parquet",
-                multiline: bool = False) -> DataFrame:
+                multiline: bool = True) -> DataFrame:
     """The raw registry export with the declared schema."""
     return read_table(spark, path, REGISTRY_SCHEMA, fmt, multiline)
 
