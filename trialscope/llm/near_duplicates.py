@@ -17,10 +17,10 @@ seldom stand in a prefix. Any order gives the same links.
    components, and verified. No link between components is missed, and none
    inside one is computed again.
 
-A sketch holds, for each of 512 buckets, whether the set has an odd number of
-shingles there. Two sketches differ in no more bits than their sets differ in
-shingles, so it rules out pairs without ever losing a link. Folded to a quarter, it does
-so already where groups meet.
+A sketch holds, for each of some buckets, whether the set has an odd number of
+shingles there; larger sets have more buckets. Two sketches differ in no more bits than their sets differ in
+shingles, so it rules out pairs without ever losing a link. Folded to 128
+buckets, it does so already where groups meet.
 
 Texts without words have no shingles and link with nothing. A text with fewer
 words than a shingle has its whole word sequence as its only shingle. Null texts
@@ -47,6 +47,7 @@ from trialscope.session import cut_lineage
 WIDTH, PERCENT = 5, 80
 #: Hash buckets whose texts are counted to put shingles in order.
 BUCKET_BITS = 18
+#: Fewest buckets of a sketch; there are at least twice as many as shingles.
 SKETCH_BITS = 512
 #: Ids that are sent to every executor at most; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
@@ -73,14 +74,14 @@ def bucket_of(hashes: np.ndarray) -> np.ndarray:
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
-    odd = np.bincount(hashes & (SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    """The sketch's bits as bytes; their number is a power of two."""
+    bits = max(SKETCH_BITS, 1 << (2 * len(hashes)).bit_length())
+    return np.packbits((np.bincount(hashes & (bits - 1), minlength=bits) & 1).astype(np.uint8))
 
 
-def folded(part: int) -> Column:
-    """One half of the sketch's words as one word, which is a sketch with fewer buckets."""
-    words = SKETCH_BITS // 128
-    return reduce(Column.bitwiseXOR, [F.get("sketch", F.lit(part * words + i)) for i in range(words)])
+def folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """The sketch with as many buckets as ``size`` bytes have."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, size), axis=0)
 
 
 def bucket_counts(rows: DataFrame, width: int) -> np.ndarray:
@@ -101,9 +102,10 @@ def bucket_counts(rows: DataFrame, width: int) -> np.ndarray:
 
 
 def with_prefixes(rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n, set_id, prefix_id, prefix, sketch) of every text's set.
+    """(doc_id, n, set_id, prefix_id, prefix, sketch, low, high) of every text's set.
 
-    set_id identifies the set, prefix_id its size and prefix, both as 128-bit hashes.
+    set_id identifies the set, prefix_id its size and prefix, both as 128-bit hashes;
+    low and high are the folded sketch.
     """
     counts = rows.sparkSession.sparkContext.broadcast(bucket_counts(rows, width))
 
@@ -114,13 +116,14 @@ def with_prefixes(rows: DataFrame, width: int, percent: int) -> DataFrame:
                 s = shingles(text, width)
                 order = np.lexsort((s, counts.value[bucket_of(s)]))
                 length = len(s) + percent * len(s) // -100 + 1 if len(s) else 0
-                prefix = s[order[:length]]
+                prefix, bits = s[order[:length]], sketch(s)
                 found.append((doc_id, len(s), xxhash.xxh3_128_digest(s.tobytes()),
-                              xxhash.xxh3_128_digest(prefix.tobytes(), seed=len(s)), prefix, sketch(s)))
-            yield pd.DataFrame(found, columns=["doc_id", "n", "set_id", "prefix_id", "prefix", "sketch"])
+                              xxhash.xxh3_128_digest(prefix.tobytes(), seed=len(s)), prefix, bits.tobytes(),
+                              *folded(bits, 16).view(np.int64)))
+            yield pd.DataFrame(found, columns=["doc_id", "n", "set_id", "prefix_id", "prefix", "sketch", "low", "high"])
 
     return rows.mapInPandas(run, "doc_id long, n long, set_id binary, prefix_id binary, prefix array<long>, "
-                                 "sketch array<long>")
+                                 "sketch binary, low long, high long")
 
 
 def kept_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -153,12 +156,19 @@ def possible(a: str, b: str, percent: int) -> Column:
 
 def within_sketches(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs (a, b) that their full sketches do not rule out."""
-    differing = reduce(add, [F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i))))
-                             for i in range(SKETCH_BITS // 64)])
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            kept = []
+            for x, y, total in zip(batch["sketch_a"], batch["sketch_b"], batch["n_a"] + batch["n_b"]):
+                size = min(len(x), len(y))
+                x, y = [folded(np.frombuffer(z, dtype=np.uint8), size) for z in (x, y)]
+                differing = int(np.bitwise_count(x ^ y).sum())
+                kept.append((100 + percent) * differing <= (100 - percent) * total)
+            yield batch.loc[kept, ["a", "b"]]
+
     a, b = [sets.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
             for x in ("a", "b")]
-    return (pairs.distinct().join(a, "a").join(b, "b")
-            .where(within_reach(differing, "n_a", "n_b", percent)).select("a", "b"))
+    return pairs.distinct().join(a, "a").join(b, "b").mapInPandas(run, "a long, b long")
 
 
 def verified(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
@@ -190,8 +200,7 @@ def linked_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     every = cut_lineage(with_prefixes(rows, width, percent))
     # One document stands for all with an equal set.
     sets = cut_lineage(every.where("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", "prefix_id", "prefix", "sketch")])
-        .withColumn("low", folded(0)).withColumn("high", folded(1)))
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", "prefix_id", "prefix", "sketch", "low", "high")]))
     groups = cut_lineage(sets.groupBy("prefix_id").agg(
         F.min("doc_id").alias("group"), (F.count("*") > 1).alias("several"),
         *[F.first(c).alias(c) for c in ("n", "prefix")],
