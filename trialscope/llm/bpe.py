@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,9 @@ from trialscope.llm.tables import read_table, texts
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Pre-tokens whose ids a worker remembers at most, and the longest of them in characters.
-REMEMBERED, REMEMBERED_CHARS = 1_000_000, 40
+REMEMBERED, REMEMBERED_CHARS = 400_000, 40
+#: Documents that a task encodes before it hands their ids on, so that it never holds a whole batch of ids.
+DOCS_AT_ONCE = 256
 
 
 class PerfectHash:
@@ -193,21 +196,29 @@ def round_trip(docs: DataFrame, rank_file: str, with_ids: bool = False) -> DataF
     ``with_ids`` adds the ids themselves.
     """
     codec = codec_source(docs.sparkSession, rank_file)
-    columns = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids]
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = []
-            for doc_id, text in zip(b["doc_id"], b["text"]):
-                ids = codec().encode(text)
-                rows.append((doc_id, len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
-                             hashlib.sha256(codec().decode(ids)).hexdigest(),
-                             *[np.array(ids, dtype=np.int32)] * with_ids))
-            yield pd.DataFrame(rows, columns=columns)
+            for at in range(0, b.num_rows, DOCS_AT_ONCE):
+                part = b.slice(at, DOCS_AT_ONCE)
+                lengths, id_digests, text_digests, kept = [], [], [], []
+                for text in part.column("text"):
+                    ids = codec().encode(text.as_py())
+                    lengths.append(len(ids))
+                    id_digests.append(hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
+                    text_digests.append(hashlib.sha256(codec().decode(ids)).hexdigest())
+                    if with_ids:
+                        kept.append(np.array(ids, dtype=np.int32))
+                columns = {"doc_id": part.column("doc_id"), "n_tokens": pa.array(lengths, pa.int64()),
+                           "ids_sha256": pa.array(id_digests, pa.string()),
+                           "decoded_sha256": pa.array(text_digests, pa.string())}
+                if with_ids:
+                    columns["ids"] = pa.array(kept, pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = texts(docs)
-    return rows.mapInPandas(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, "
-                                 "ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids)
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, "
+                                "ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
