@@ -183,7 +183,7 @@ def stand_in_score(nct_number, enrollment) -> Column:
     p = (d * 37 mod 300 + (250 if enrollment < 13 else 0)) / 1000 with d the
     integer after 'NCT' in the trial number.
     """
-    d = F.substring(_col(nct_number), 4, 1_000_000).try_cast("bigint")
+    d = F.substr(_col(nct_number), F.lit(4)).try_cast("bigint")
     bump = F.when(_col(enrollment) < 13, F.lit(250)).otherwise(F.lit(0))
     return ((d * 37) % 300 + bump).cast("double") / 1000.0
 

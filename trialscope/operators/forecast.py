@@ -77,7 +77,7 @@ def ema(series: DataFrame, by: Sequence[str], value: str = "trials", alpha: floa
     pts = _ordered_points(series, by, value, year)
     a = float(alpha)
     folded = F.aggregate(
-        F.slice(F.col("pts"), 2, 1_000_000),
+        F.slice("pts", F.lit(2), F.size("pts")),
         F.array(F.struct(F.col("pts")[0]["y"].alias("y"), F.col("pts")[0]["v"].alias("v"),
                          F.col("pts")[0]["v"].alias("e"))),
         lambda acc, p: F.concat(acc, F.array(F.struct(
@@ -107,7 +107,7 @@ def holt_forecast(series: DataFrame, by: Sequence[str], value: str = "trials",
         trend = F.lit(b) * (level - s["level"]) + F.lit(1 - b) * s["trend"]
         return F.struct(level.alias("level"), trend.alias("trend"))
 
-    state = F.aggregate(F.slice(F.col("pts"), 2, 1_000_000), start, step)
+    state = F.aggregate(F.slice("pts", F.lit(2), F.size("pts")), start, step)
     fitted = pts.select(*by, state.alias("s"), F.element_at(F.col("pts"), -1)["y"].alias("__last"))
     steps = fitted.select(*by, "s", "__last",
                           F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("__h"))

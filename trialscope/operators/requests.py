@@ -47,7 +47,7 @@ def _field_checks(x: Column, t: Column, text: Column, field: str, kind: str, low
         ok_type = number.isNotNull()
         if kind == "integer":
             ok_type = ok_type & finite & (number == F.floor(number))
-            value = number.try_cast("bigint")
+            value = F.col(f"__e_{field}")
             in_range = value.isNotNull()
         else:
             value = number
@@ -68,7 +68,10 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
     The body is parsed once and each field extracted once; the projections
     are staged so the optimizer does not inline the parse into every check.
+    Of a field that a body repeats, the last value counts; the session is set
+    to parse such bodies.
     """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = requests.select("request_id", "received_at",
                              F.try_parse_json(F.col("payload")).alias("__v"))
     parsed = parsed.select(
@@ -86,7 +89,10 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         (F.when(_numeric_type(F.col(f"__t_{f}")), F.try_variant_get(f"__x_{f}", "$", "double"))
          .when((F.col(f"__t_{f}") == "STRING") & F.col(f"__s_{f}").rlike(NUMBER_TEXT),
                F.trim(F.col(f"__s_{f}")).try_cast("double"))).alias(f"__n_{f}")
-        for f, kind, *_ in rules.REQUEST_FIELDS if kind != "string"])
+        for f, kind, *_ in rules.REQUEST_FIELDS if kind != "string"], *[
+        # Whole numbers come from the text: beyond 2^53 a double would change them.
+        F.trim(F.col(f"__s_{f}")).try_cast("decimal(38,9)").try_cast("bigint").alias(f"__e_{f}")
+        for f, kind, *_ in rules.REQUEST_FIELDS if kind == "integer"])
     reasons, values = [], {}
     for field, kind, lower, lower_inclusive, upper in rules.REQUEST_FIELDS:
         reason, value = _field_checks(F.col(f"__x_{field}"), F.col(f"__t_{field}"),

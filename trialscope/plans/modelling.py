@@ -8,7 +8,6 @@ first if it does not exist yet.
 
 from __future__ import annotations
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +18,6 @@ from trialscope.functions import rules
 from trialscope.operators import evaluation, features, models, split
 from trialscope.plans.ingest import load_trials
 from trialscope.session import cut_lineage, output_dir, state_dir
-from trialscope.sources.registry import table_path
 
 SPLIT_KEYS = ["nct_number", *rules.FEATURE_ORDER, "label"]
 
@@ -100,23 +98,32 @@ def random_forest_termination_model(spark: SparkSession, data_dir: str) -> DataF
 
 
 MODEL_SETTINGS = "gbt:200:4:0.05:42|rf:200:8:sqrt:42|lr:1000:l2=1|split:0.2:42"
+# Columns of cleaned trials that features, labels and the split are made of.
+LEARNED_COLUMNS = ("nct_number", "sponsor", "phases", "funder_type", "log_enrollment", "duration_months",
+                   "start_year", "intervention_type", "masking_type", "allocation_type", "medical_domain",
+                   "is_failed")
 
 
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
     """Model folder for a registry under the shared state folder.
 
-    The key covers the registry's path, size and modification time (when the
-    file system shows them), the feature order and the model settings, so a
-    changed registry or model definition never reuses an old model.
+    The key covers the trials' content, the feature order and the model
+    settings, so a changed registry or model definition never reuses an old
+    model, wherever the registry is stored.
     """
-    path = table_path(data_dir, "trial_registry")
-    try:
-        info = os.stat(path)
-        stamp = f"{info.st_size}:{int(info.st_mtime)}"
-    except OSError:
-        stamp = ""
-    return state_dir(spark, "models", os.path.abspath(path), stamp, ",".join(rules.FEATURE_ORDER),
-                     MODEL_SETTINGS)
+    return state_dir(spark, "models", content_fingerprint(load_trials(spark, data_dir)),
+                     ",".join(rules.FEATURE_ORDER), MODEL_SETTINGS)
+
+
+def content_fingerprint(trials: DataFrame) -> str:
+    """Row count and sum of row hashes over the columns a model learns from, in any row order.
+
+    Null flags are hashed too, because the hash function passes over nulls.
+    """
+    values = [c for name in LEARNED_COLUMNS for c in (F.col(name), F.col(name).isNull())]
+    row = trials.agg(F.count(F.lit(1)).alias("n"),
+                     F.sum(F.xxhash64(*values).cast("decimal(38,0)")).alias("total")).first()
+    return f"{row.n}:{row.total}"
 
 
 def train_and_save(spark: SparkSession, data_dir: str, model_dir: str, rounds: int = 200,
