@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows
-from trialscope.plans import (evaluation, forecasts, ingest, modelling, profiles, reports, requests,
-                              risk, sponsors)
+from trialscope.plans import (evaluation, forecasts, ingest, modelling, profiles, registry_tables, reports,
+                              requests, risk, sponsors)
 
 CASES = [
     (ingest.registry_ingest_clean, ingest.REGISTRY_INGEST_CLEAN_SQL),
@@ -77,6 +77,10 @@ CASES = [
     (requests.validate_risk_requests, requests.VALIDATE_RISK_REQUESTS_SQL),
     (reports.sponsor_report_requests, reports.SPONSOR_REPORT_REQUESTS_SQL),
     (reports.key_findings, reports.KEY_FINDINGS_SQL),
+    (registry_tables.trial_change_log, registry_tables.TRIAL_CHANGE_LOG_SQL),
+    (registry_tables.trial_preview, registry_tables.TRIAL_PREVIEW_SQL),
+    (registry_tables.sponsor_name_variants, registry_tables.SPONSOR_NAME_VARIANTS_SQL),
+    (evaluation.risk_band_calibration, evaluation.RISK_BAND_CALIBRATION_SQL),
 ]
 
 

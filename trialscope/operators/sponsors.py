@@ -180,7 +180,8 @@ def sponsor_history(rows: DataFrame, fit_on: DataFrame, leave_one_out: bool = Fa
     Sums and counts of labels come from ``fit_on``; a sponsor absent there
     gets the mean label of ``fit_on``. With ``leave_one_out`` a row that is
     itself part of ``fit_on`` (its ``in_fit`` column is true) has its own
-    label taken out first. Adds ``sponsor_history``.
+    label taken out first. Adds ``sponsor_history`` and ``history_trials``, the
+    number of rows behind it.
     """
     labelled = fit_on.where(F.col("is_failed").isNotNull())
     overall = labelled.agg(F.avg("is_failed")).scalar()
@@ -192,4 +193,5 @@ def sponsor_history(rows: DataFrame, fit_on: DataFrame, leave_one_out: bool = Fa
         s = F.when(own, s - F.col("is_failed")).otherwise(s)
         k = F.when(own, k - 1).otherwise(k)
     rate = F.when(k > 0, s / k).otherwise(overall)
-    return joined.withColumn("sponsor_history", rate.cast("double")).drop("__s", "__k")
+    return joined.withColumns({"sponsor_history": rate.cast("double"),
+                               "history_trials": k.cast("bigint")}).drop("__s", "__k")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trialscope.functions import columns as C
 from trialscope.operators import evaluation
 from trialscope.sources.registry import read_predictions, table_path
 
@@ -92,3 +94,20 @@ SELECT model, round_even(accuracy * 1000, 0) / 1000 AS accuracy,
          CASE model WHEN 'logistic_regression' THEN 0 WHEN 'random_forest' THEN 1
                     WHEN 'gradient_boosting' THEN 2 ELSE 3 END, model COLLATE C) = 1 AS is_best
 FROM metrics JOIN auc USING (model)"""
+
+
+def risk_band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the trials of each risk band were terminated, beside the mean score, per model."""
+    rows = load_predictions(spark, data_dir).withColumn("risk_level", C.risk_label("score"))
+    counted = rows.groupBy("model", "risk_level").agg(
+        F.count(F.lit(1)).alias("trials"), F.count_if(F.col("label") == 1).alias("terminated"),
+        (F.avg("score") * 100.0).alias("predicted_pct"))
+    return counted.select("model", "risk_level", "trials", "terminated",
+                          (F.col("terminated") / F.col("trials") * 100.0).alias("observed_pct"), "predicted_pct")
+
+
+RISK_BAND_CALIBRATION_SQL = """SELECT model,
+       CASE WHEN score < 0.2 THEN 'Low Risk' WHEN score < 0.4 THEN 'Moderate Risk' ELSE 'High Risk' END AS risk_level,
+       count(*)::BIGINT AS trials, count(*) FILTER (WHERE label = 1)::BIGINT AS terminated,
+       count(*) FILTER (WHERE label = 1) / count(*) * 100 AS observed_pct, avg(score) * 100 AS predicted_pct
+FROM model_predictions GROUP BY ALL"""

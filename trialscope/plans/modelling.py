@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trialscope.functions import columns as C
 from trialscope.functions import rules
-from trialscope.operators import evaluation, features, models, split
+from trialscope.operators import evaluation, features, models, split, sponsors
 from trialscope.plans.ingest import load_trials
 from trialscope.session import cut_lineage, output_dir, state_dir
 
@@ -60,6 +60,21 @@ def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
                                     SPLIT_KEYS).select("nct_number", "label", "is_test")
 
 
+def training_sponsor_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every modelling row's sponsor failure history, learned from the training rows only.
+
+    A training row's own label is left out, so no row's history holds its label.
+    """
+    featured, _ = featured_trials(spark, data_dir)
+    rows = featured.where(F.col("is_failed").isNotNull()).withColumn("label", F.col("is_failed").cast("int"))
+    dealt = cut_lineage(split.stratified_holdout(rows.select("sponsor", *SPLIT_KEYS), "label", 0.2, 42, SPLIT_KEYS)
+                        .select("nct_number", "sponsor", F.col("label").alias("is_failed"), "is_test"))
+    history = sponsors.sponsor_history(dealt.withColumn("in_fit", ~F.col("is_test")), dealt.where("not is_test"),
+                                       leave_one_out=True, in_fit="in_fit")
+    return history.select("nct_number", "sponsor", "is_failed", "is_test", "history_trials",
+                          F.col("sponsor_history").alias("history_fail_rate"))
+
+
 def feature_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
     """z-scores of the eleven features from the training rows' mean and population SD."""
     rows = split_rows(spark, data_dir)
