@@ -21,7 +21,7 @@ from trialscope.session import cut_lineage, fresh_dir
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the text rules and read like trusted ones."""
-    ratios = quality.log_ratios(docs, quality.trusted_sample(read_table(spark, data_dir, "labels")))
+    ratios = quality.log_ratios(docs, quality.trusted_documents(read_table(spark, data_dir, "labels")))
     # Filtering the verdicts as they are computed would repeat their expressions inside the filter.
     verdicts = cut_lineage(quality.judged(docs, ratios).select("row.doc_id", "kept"))
     return near_duplicates.without_rows(docs, verdicts.where("not kept").select("doc_id"))

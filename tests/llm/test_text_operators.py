@@ -41,6 +41,19 @@ def test_quality_measures(docs):
         assert found[i][1:5] == (len(words), sum(map(len, words)), len(full) - len(set(full)), len(repeated))
 
 
+@pytest.mark.parametrize("n", [300, 6000])
+def test_quality_score_tells_bad_texts_at_any_size(spark, n):
+    # Made-up texts: good ones draw on one vocabulary, every tenth is a jumble of words that no other text has.
+    good = F.concat(F.lit("w"), F.pmod(F.xxhash64("doc_id", "k"), F.lit(500)))
+    jumble = F.concat(F.lit("j"), F.xxhash64("doc_id", "k"))
+    words = spark.range(n).select(F.col("id").alias("doc_id"), F.explode(F.sequence(F.lit(1), F.lit(200))).alias("k"))
+    docs = words.groupBy("doc_id").agg(F.array_join(F.collect_list(
+        F.when(F.col("doc_id") % 10 == 0, jumble).otherwise(good)), " ").alias("text")).localCheckpoint()
+    ratios = quality.log_ratios(docs, docs.where("doc_id % 10 <> 0").select("doc_id"))
+    kept = quality.judged(docs, ratios).select("row.doc_id", "kept").where("kept").collect()
+    assert {row.doc_id for row in kept} == {i for i in range(n) if i % 10}
+
+
 def test_licenses(docs):
     found = by_id(licenses.scanned(docs).select("row.doc_id", "n_words", "base", "found"))
     assert [(d.start, d.label) for d in found[8].base] == [(2, "mit"), (4, "mit")]

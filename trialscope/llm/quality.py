@@ -1,14 +1,18 @@
 """Document quality: text rules and a hashed n-gram log-likelihood ratio.
 
 Two multinomials over hashed word unigrams and bigrams are counted: one over
-a trusted sample of good documents, one over the whole raw corpus. A document's
-score is the mean over its n-grams of log(p_trusted / p_raw): above zero it
-reads more like the trusted texts than the corpus does, far below zero it is
-made of n-grams that trusted texts lack. Every document is kept or rejected by
-a fixed threshold on that score, so a rerun decides alike.
+all trusted documents, one over the whole raw corpus. A document's score is the
+mean over its n-grams of log(p_trusted / p_raw): above zero it reads more like
+the trusted texts than the corpus does, far below zero it is made of n-grams
+that trusted texts lack. Every document is kept or rejected by a fixed threshold
+on that score, so a rerun decides alike.
 
-Everything runs as DataFrame expressions. The model is one number for each
-bucket, so its size does not depend on the corpus.
+N-grams that share a bucket blur each other, and buckets with few counts tell
+chance from habit badly. The number of buckets therefore grows with the corpus's
+distinct n-grams, so that a bucket holds about as many of them at any size.
+
+Everything runs as DataFrame expressions. The counts stay in Spark; scoring
+sends the ratios, four bytes for each bucket, to every executor.
 
 Null texts count as empty. An empty text has no n-grams and scores 0; the text
 rules reject it for having too few words.
@@ -16,15 +20,18 @@ rules reject it for having too few words.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm.tables import SPACED_WORD, packed, read_table
+from trialscope.llm.tables import SPACED_WORD, packed, read_table, texts
+from trialscope.session import cut_lineage
 
-BUCKETS = 10_000
-#: Trusted rows whose n-grams are counted, taken in hash order of their id.
-TRUSTED_ROWS = 20_000
+#: Buckets of a small corpus.
+MIN_BUCKETS = 10_000
+#: Distinct n-grams that share a bucket in a larger one.
+GRAMS_PER_BUCKET = 32
+#: Ratios that are stored side by side in one row.
+BLOCK = 4096
 #: Mean log ratio a kept document reaches at least.
 MIN_SCORE = -0.08
 MIN_WORDS = 50
@@ -45,61 +52,77 @@ def window_hashes(n: int) -> Column:
     return F.transform(starts, lambda w, i: F.xxhash64(w, *[F.get(h, i + k) for k in range(1, n)]))
 
 
-def as_bucket(h: Column, buckets: int) -> Column:
-    return F.pmod(h, F.lit(buckets)).cast("int")
+def exploded_grams(rows: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and ``gram``: a row for the hash of each unigram and bigram of ``text``."""
+    return with_words(rows).select(*keep, F.explode(F.concat("hashes", window_hashes(2))).alias("gram"))
+
+
+def bucket_count(docs: DataFrame, id_col: str = "doc_id") -> int:
+    """Buckets for the distinct n-grams of ``docs``, which are estimated within a few percent."""
+    distinct = exploded_grams(texts(docs, id_col)).agg(F.approx_count_distinct("gram", 0.02)).first()[0]
+    return max(MIN_BUCKETS, distinct // GRAMS_PER_BUCKET)
 
 
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
-               buckets: int = BUCKETS) -> np.ndarray:
-    """log(p_trusted / p_raw) for each bucket, with add-one smoothing.
+               buckets: int | None = None) -> DataFrame:
+    """(block, buckets, ratios): log(p_trusted / p_raw) for each bucket, with add-one smoothing.
 
-    ``trusted_ids`` is a bounded table of ids of ``docs``. All rows of
-    ``docs`` count into the raw model. Map tasks add up counts before the
-    shuffle, so they send a row for each bucket at most.
+    Row ``block`` has the ratios of ``BLOCK`` following buckets. ``trusted_ids``
+    holds ids of ``docs``, any number of them. All rows of ``docs`` count into
+    the raw model. Map tasks add up counts before the shuffle, so they send a
+    row for each bucket at most. Without trusted texts all ratios are 0.
     """
+    buckets = bucket_count(docs, id_col) if buckets is None else buckets
     ids = trusted_ids.select(F.col(trusted_ids.columns[0]).alias("trusted_id")).distinct()
-    rows = (packed(docs.select(id_col, "text"))
-            .join(F.broadcast(ids), F.col(f"row.{id_col}") == F.col("trusted_id"), "left"))
-    grams = (with_words(rows)
-             .select(F.col("trusted_id").isNotNull().cast("int").alias("trusted"),
-                     F.explode(F.concat("hashes", window_hashes(2))).alias("gram"))
-             .withColumn("bucket", as_bucket(F.col("gram"), buckets)))
-    counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("trusted").alias("trusted"))
-    raw, trusted = np.ones(buckets), np.ones(buckets)
-    for row in counts.collect():
-        raw[row.bucket] += row.raw
-        trusted[row.bucket] += row.trusted
-    if trusted.sum() == buckets:
-        return np.zeros(buckets)
-    return np.log(trusted / trusted.sum()) - np.log(raw / raw.sum())
-
-
-def measured(docs: DataFrame, ratios: np.ndarray, text_col: str = "text") -> DataFrame:
-    """``row`` (all columns of ``docs``) with its text measures and its score.
-
+    rows = (texts(docs, id_col).join(ids, F.col("doc_id") == F.col("trusted_id"), "left")
+            .select("text", F.col("trusted_id").isNotNull().cast("int").alias("trusted")))
+    counts = cut_lineage(exploded_grams(rows, "trusted").groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))
+                         .agg(F.count("*").alias("raw"), F.sum("trusted").alias("trusted")))
+    n_raw, n_trusted = (n or 0 for n in counts.agg(F.sum("raw"), F.sum("trusted")).first())
+
+    def log_share(count: str, total: int) -> Column:
+        return F.log((F.coalesce(count, F.lit(0)) + 1) / F.lit(float(total + buckets)))
+
+    ratio = log_share("trusted", n_trusted) - log_share("raw", n_raw) if n_trusted else F.lit(0.0)
+    every = docs.sparkSession.range(buckets).withColumnRenamed("id", "bucket").join(counts, "bucket", "left")
+    slots = F.array_sort(F.collect_list(F.struct((F.col("bucket") % BLOCK).alias("slot"),
+                                                 ratio.cast("float").alias("ratio"))))
+    return cut_lineage(every.groupBy(F.floor(F.col("bucket") / BLOCK).alias("block")).agg(slots.alias("slots"))
+                       .select("block", F.lit(buckets).alias("buckets"), F.col("slots.ratio").alias("ratios")))
+
+
+def mean_ratios(docs: DataFrame, ratios: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(scored_id, score): the mean log ratio of the n-grams of every text that has any."""
+    bucket = F.pmod("gram", F.lit(ratios.first().buckets))
+    grams = exploded_grams(texts(docs, id_col, text_col), "doc_id").select("doc_id", bucket.alias("bucket"))
+    found = grams.join(F.broadcast(ratios.select("block", "ratios")),
+                       F.shiftright("bucket", BLOCK.bit_length() - 1) == F.col("block"))
+    slot = F.col("bucket").bitwiseAND(F.lit(BLOCK - 1)).cast("int")
+    return (found.select("doc_id", F.get("ratios", slot).cast("double").alias("ratio"))
+            .groupBy(F.col("doc_id").alias("scored_id")).agg(F.avg("ratio").alias("score")))
+
+
+def measured(docs: DataFrame, ratios: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """``row`` (the columns of ``docs`` without the text) with its text measures and its score.
+
+    ``id_col`` tells the rows of ``docs`` apart; ``ratios`` is from ``log_ratios``.
     word_chars: characters inside words. n_symbols: characters of ``#*$%&|<>``.
     n_dup_lines: lines with a word that equal an earlier line. n_repeat_words:
     words inside three-word windows that occur more than once in the text.
     """
-    text, buckets, table = F.col("text"), len(ratios), F.lit(ratios)
+    text = F.col("text")
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(SPACED_WORD))
     staged = with_words(packed(docs, text_col)).select(
-        "row", "hashes", lines.alias("lines"),
+        F.col("row").dropFields(f"`{text_col}`").alias("row"), "hashes", lines.alias("lines"),
         F.length(F.array_join("words", "")).alias("word_chars"),
         (F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]+", ""))).alias("n_symbols"),
-        window_hashes(2).alias("pairs"), window_hashes(3).alias("windows"))
-
-    def total(hashes: str) -> Column:
-        return F.aggregate(hashes, F.lit(0.0), lambda acc, h: acc + F.get(table, as_bucket(h, buckets)))
-
-    n_words, n_grams = F.size("hashes"), F.size("hashes") + F.size("pairs")
+        window_hashes(3).alias("windows"))
     windows = F.col("windows")
     staged = staged.select(
-        "row", n_words.cast("long").alias("n_words"),
+        "row", F.size("hashes").cast("long").alias("n_words"),
         F.col("word_chars").cast("long").alias("word_chars"),
         F.col("n_symbols").cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.when(n_words > 0, (total("hashes") + total("pairs")) / n_grams).otherwise(0.0).alias("score"),
         # Equal windows stand side by side once sorted; texts without any skip the sort.
         F.when(F.size(F.array_distinct(windows)) < F.size(windows),
                F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
@@ -108,10 +131,13 @@ def measured(docs: DataFrame, ratios: np.ndarray, text_col: str = "text") -> Dat
     twice = F.filter(ordered, lambda x, j: x.h.eqNullSafe(F.get(ordered, j + 1).h)
                      | x.h.eqNullSafe(F.when(j > 0, F.get(ordered, j - 1).h)))
     covered = F.array_distinct(F.flatten(F.transform(twice, lambda x: F.array(x.i, x.i + 1, x.i + 2))))
-    return staged.withColumn("n_repeat_words", F.coalesce(F.size(covered), F.lit(0)).cast("long")).drop("sorted")
+    staged = staged.withColumn("n_repeat_words", F.coalesce(F.size(covered), F.lit(0)).cast("long")).drop("sorted")
+    scores = mean_ratios(docs, ratios, id_col, text_col)
+    return (staged.join(scores, F.col(f"row.`{id_col}`").eqNullSafe(F.col("scored_id")), "left")
+            .withColumn("score", F.coalesce("score", F.lit(0.0))).drop("scored_id"))
 
 
-def judged(docs: DataFrame, ratios: np.ndarray, text_col: str = "text", min_score: float = MIN_SCORE,
+def judged(docs: DataFrame, ratios: DataFrame, text_col: str = "text", min_score: float = MIN_SCORE,
            min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT) -> DataFrame:
     """``measured`` with ``base_failed`` (the text rules) and ``kept`` (rules and score)."""
     failed = ((F.col("n_words") < min_words)
@@ -120,15 +146,14 @@ def judged(docs: DataFrame, ratios: np.ndarray, text_col: str = "text", min_scor
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)))
 
 
-def trusted_sample(labels: DataFrame, rows: int = TRUSTED_ROWS) -> DataFrame:
-    """Ids of at most ``rows`` documents labelled as good, the first in hash order."""
-    good = labels.where(F.col("quality") == 1).select("doc_id")
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled as good."""
+    return labels.where(F.col("quality") == 1).select("doc_id")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text measures, score and verdict of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    ratios = log_ratios(docs, trusted_sample(read_table(spark, data_dir, "labels")))
+    ratios = log_ratios(docs, trusted_documents(read_table(spark, data_dir, "labels")))
     return judged(docs, ratios).select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                                        "n_repeat_words", "score", "base_failed", "kept")
