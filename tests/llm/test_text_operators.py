@@ -61,6 +61,49 @@ def test_licenses(docs):
     assert found[0].n_words == 0 and not found[0].base
 
 
+GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}
+General Public License as published by the Free Software Foundation, either version {} of the License, or (at your
+option) any later version."""
+#: The licences' own wording, and a label it must get.
+NOTICES = [
+    (GNU_NOTICE.format("", "3"), "gpl-3+"), (GNU_NOTICE.format("", "2"), "gpl-2+"),
+    (GNU_NOTICE.format("Lesser", "2.1"), "lgpl-2.1+"), (GNU_NOTICE.format("Library", "2"), "lgpl-2+"),
+    (GNU_NOTICE.format("Affero", "3"), "agpl-3+"), ("GPL version 2 or (at your option) any later version", "gpl-2+"),
+    ("""Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.""", "bsd-3-clause"),
+    ("""Neither the name of The Regents of the University of California nor the names of its contributors may be used to
+endorse or promote products derived from this software""", "bsd-3-clause"),
+    ("""All advertising materials mentioning features or use of this software must display the following
+acknowledgement:""", "bsd-4-clause"),
+    ("""Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:""", "bsd"),
+    ("""Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction""", "mit"),
+    ("""Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies.""", "isc"),
+    ("""you may not use this file except in compliance with the License. You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0""", "apache-2.0"),
+    ("""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""", "mpl-2.0"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("""Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+Documentation License, Version 1.3 or any later version""", "gfdl"),
+    ("Altered source versions must be plainly marked as such", "zlib"),
+    ("Boost Software License - Version 1.0 - August 17th, 2003", "bsl-1.0")]
+
+
+def labels_of(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = by_id(licenses.scanned(rows).select("row.doc_id", "found"))
+    return [{d.label for d in found[i].found or []} for i in range(len(texts))]
+
+
+def test_standard_notices_get_their_licence(spark):
+    for (text, label), found in zip(NOTICES, labels_of(spark, [text for text, _ in NOTICES])):
+        assert label in found, text
+
+
 def test_every_rule_compiles():
     for rule in licenses.all_rules():
         re.compile(licenses.expression(rule.pattern))

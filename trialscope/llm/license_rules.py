@@ -31,11 +31,11 @@ WRITTEN = """
 2|mit|expat|expat license
 2|mit|mit licen|mit licen[cs]ed?
 0|mit-0|no attribution|mit no attribution( license)?
-0|isc|permission to use copy modify|permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
+0|isc|permission to use copy modify|permission to use copy modify and (or )?distribute this software for any purpose with or without fee is hereby granted
 2|isc|isc license|isc license
 0|0bsd|zero clause|(bsd )?zero clause( bsd)? license
 0|bsd|redistribution and use|redistribution and use in source and binary forms with or without modification are permitted
-0|bsd-3-clause|neither the name|neither the name of ~may be used to endorse or promote products
+0|bsd-3-clause|neither the name|neither the names? of( [^ ]+){1,30}? may be used to endorse or promote products
 0|bsd-4-clause|advertising materials|all advertising materials mentioning features or use of this software must display
 1|bsd-2-clause|bsd|(simplified|freebsd|2 clause|two clause) bsd( license)?
 1|bsd-2-clause|bsd|bsd (2|two) clause( license)?
@@ -45,16 +45,16 @@ WRITTEN = """
 2|bsd|bsd licen|bsd licen[cs]ed?
 2|bsd|bsd style|bsd style license
 0|apache-2.0|apache license|licensed under the apache license version 2 0
-0|apache-2.0|apache license|you may not use this file except in compliance with the license ~apache license
+0|apache-2.0|apache org|you may not use this file except in compliance with the license you may obtain a copy of the license at (https? )?(www )?apache org licenses license 2 0
 0|apache-2.0|apache org|(www )?apache org licenses license 2 0
 1|apache-2.0|apache|apache (software )?license (version |v)?2( 0)?
 1|apache-1.1|apache|apache (software )?license (version |v)?1 1
 1|apache-1.0|apache|apache (software )?license (version |v)?1 0
 1|apache-2.0|apache 2|apache 2( 0)?( license)?
 2|apache|apache|apache (software )?licen[cs]ed?
-0|gpl|free software foundation|you can redistribute it and or modify it under the terms of the gnu general public license
-0|lgpl|free software foundation|you can redistribute it and or modify it under the terms of the gnu (lesser|library) general public license
-0|agpl|free software foundation|you can redistribute it and or modify it under the terms of the gnu affero general public license
+0|gpl|general public license|you can redistribute it and or modify it under the terms of the gnu general public license
+0|lgpl|general public license|you can redistribute it and or modify it under the terms of the gnu (lesser|library) general public license
+0|agpl|general public license|you can redistribute it and or modify it under the terms of the gnu affero general public license
 0|gpl|general public license|licensed under the (gnu )?general public license
 0|gfdl|free documentation|permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license
 2|gfdl|free documentation|(gnu )?free documentation license
@@ -151,6 +151,8 @@ WRITTEN = """
 GNU = (("gpl", "general public license", "gpl", ("1", "2", "3")),
        ("lgpl", "(lesser|library) general public license", "lgpl", ("2", "2 1", "3")),
        ("agpl", "affero general public license", "agpl", ("1", "3")))
+#: How the notices allow later versions, after "or".
+LATER = "(at your option )?(any )?later( version)?"
 #: Creative Commons elements: label, short form, names in full.
 CREATIVE_COMMONS = (("by", "by", "attribution"),
                     ("by-sa", "by sa", "attribution share ?alike"),
@@ -167,14 +169,16 @@ def family_rules() -> list[Rule]:
     for label, name, short, versions in GNU:
         for v in versions:
             dotted = v.replace(" ", ".")
-            tail = "( 0)?" if " " not in v else ""
-            rules += [Rule(0, f"{label}-{dotted}+", "or later",
-                           f"(gnu )?{name} ~(version |v ?){v}{tail} ~or (at your option )?(any )?later( version)?"),
+            tail = "( 0)?(?! [0-9] )" if " " not in v else ""  # version 2 isn't the start of 2.1
+            rules += [Rule(0, f"{label}-{dotted}+", "general public license",
+                           f"(you can redistribute it and or modify it under the terms of the )?(gnu )?{name}"
+                           f"( as published by the free software foundation)? ~(version |v ?){v}{tail}"
+                           f" ~or {LATER}"),
                       Rule(1, f"{label}-{dotted}", "general public license",
                            f"(gnu )?{name} (as published by the free software foundation )?"
                            f"(either )?(version |v ?)?{v}{tail}"),
                       Rule(1, f"{label}-{dotted}", short, f"(gnu )?{short} ?(version |v ?)?{v}{tail}( only)?"),
-                      Rule(1, f"{label}-{dotted}+", short, f"(gnu )?{short} ?(version |v ?)?{v}{tail} or later")]
+                      Rule(1, f"{label}-{dotted}+", short, f"(gnu )?{short} ?(version |v ?)?{v}{tail} or {LATER}")]
     for label, short, name in CREATIVE_COMMONS:
         rules += [Rule(2, f"cc-{label}", "cc", f"cc {short}"),
                   Rule(2, f"cc-{label}", "creative commons", f"creative commons {name}")]
