@@ -104,6 +104,16 @@ def test_standard_notices_get_their_licence(spark):
         assert label in found, text
 
 
+def test_longer_licence_names_hide_shorter_ones(spark):
+    exact = {"GNU Affero General Public License version 3": {"agpl-3"},
+             "GNU Lesser General Public License version 2.1": {"lgpl-2.1"},
+             GNU_NOTICE.format("Lesser", "2.1"): {"lgpl-2.1+"}, GNU_NOTICE.format("Affero", "3"): {"agpl-3+"},
+             "CC BY-NC-SA": {"cc-by-nc-sa"}, "CC BY-NC-SA 4.0": {"cc-by-nc-sa-4.0"},
+             "Creative Commons Attribution-NonCommercial-ShareAlike": {"cc-by-nc-sa"},
+             "CC BY, and elsewhere CC BY-NC": {"cc-by", "cc-by-nc"}}
+    assert labels_of(spark, list(exact)) == list(exact.values())
+
+
 def test_every_rule_compiles():
     for rule in licenses.all_rules():
         re.compile(licenses.expression(rule.pattern))

@@ -2,9 +2,10 @@
 
 A text's words are lower-cased (A to Z) and joined by single spaces. A rule is
 tried only where its keyword occurs. Of all detections, one that lies inside a
-detection of a better level is suppressed, so "GNU General Public License
-version 3" reports gpl-3 and not also a bare gpl. Three base phrases are always
-reported, suppressed or not.
+detection of a better level, or inside a longer one of its own level, is
+suppressed: "GNU Affero General Public License version 3" reports agpl-3 and
+neither gpl-3 nor a bare agpl. Three base phrases are always reported,
+suppressed or not.
 
 All work stays within a row and runs as DataFrame expressions, so the scan needs
 no shuffle. A null or empty text has no words and no detections; repeated
@@ -66,19 +67,23 @@ def detections(joined: Column, keywords: Column, rules: Column) -> Column:
 
 
 def unsuppressed(found: Column) -> Column:
-    """``found`` without detections that lie inside one of a better level.
+    """``found`` without detections inside one of a better level or a longer one of their own.
 
     In order of start, longest first, a detection is covered if an earlier one
-    of a better level reaches its end, so the furthest end of each level is all
-    there is to remember.
+    reaches its end, so the furthest end of each level, with the first start
+    that leads there, is all there is to remember.
     """
-    none = F.array(*[F.lit(0)] * len(CONFIDENCE))
+    def span(end: Column, start: Column) -> Column:
+        return F.struct(end.alias("end"), (-start).alias("minus_start"))
+
+    none = F.array(*[span(F.lit(0), F.lit(0))] * len(CONFIDENCE))
     start = F.struct(none.alias("reach"), F.filter(found, lambda d: F.lit(False)).alias("kept"))
 
     def step(acc: Column, d: Column) -> Column:
-        covered = F.exists(F.slice(acc.reach, 1, d.level), lambda e: e >= -d.minus_end)
-        reach = F.transform(acc.reach, lambda e, level: F.when(level == d.level, F.greatest(e, -d.minus_end))
-                            .otherwise(e))
+        own = span(-d.minus_end, d.start)
+        covered = (F.exists(F.slice(acc.reach, 1, d.level), lambda e: e.end >= -d.minus_end)
+                   | (F.get(acc.reach, d.level) > own))
+        reach = F.transform(acc.reach, lambda e, level: F.when(level == d.level, F.greatest(e, own)).otherwise(e))
         return F.struct(reach.alias("reach"),
                         F.when(covered, acc.kept).otherwise(F.concat(acc.kept, F.array(d))).alias("kept"))
 
