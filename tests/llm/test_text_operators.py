@@ -125,6 +125,18 @@ def test_boilerplate_lines(docs):
     assert found[0].text is None and found[5].text == LONG  # a text of common lines only stays whole
 
 
+def test_copies_with_an_edited_line_stay_whole(spark):
+    # Made-up pages: forty copies of one text, each with a line of its own, among pages with a shared footer.
+    shared = [" ".join(WORDS[i:] + WORDS[:i]) for i in range(8)]
+    copies = ["\n".join([*shared[:4], f"edited line {i}", *shared[4:]]) for i in range(40)]
+    pages = [f"page {i} tells a story that no other page of this site tells\nshared footer" for i in range(60)]
+    rows = spark.createDataFrame([(i, "s", t) for i, t in enumerate(copies + pages)],
+                                 "doc_id int, source string, text string")
+    found = by_id(lines.without_boilerplate(rows).select("row.doc_id", "text", "n_dropped"))
+    assert [found[i].text for i in range(40)] == copies
+    assert [found[40 + i].text for i in range(60)] == [p.split("\n")[0] for p in pages]
+
+
 def test_near_duplicates(docs):
     found = by_id(near_duplicates.linked_components(docs, width=3, percent=90))
     assert [found[i].component_id for i in (0, 1, 2, 3, 4, 5, 6, 7)] == [0, 1, 2, 3, 4, 5, 5, 5]

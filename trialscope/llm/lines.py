@@ -9,9 +9,10 @@ Lines are compared without surrounding white space. Blank lines are never
 boilerplate and stay where they are. A site with fewer than ``min_pages`` pages
 containing the line keeps it: a share of so few pages says nothing. A null
 site is a site of its own; a null text has no lines and stays null. A text
-whose every line is boilerplate stays whole: such a page is a copy of others
-rather than furniture around a text, and emptying it would lose all copies of
-that text at once. Rows are neither dropped nor repeated.
+stays whole if boilerplate lines hold at least three quarters of its characters
+(blank lines and line ends aside): such a page is a copy of others, perhaps with
+some lines edited, rather than furniture around a text, and cutting it would lose
+the shared text from all copies at once. Rows are neither dropped nor repeated.
 
 Everything runs as DataFrame expressions. A site may hold any share of the
 rows: map tasks add up a line's pages before the shuffle, page totals are
@@ -32,6 +33,8 @@ from trialscope.session import cut_lineage
 MAX_SHARE = 0.01
 #: Fewest pages that make a line boilerplate.
 MIN_PAGES = 5
+#: Share of a text's characters in boilerplate lines that makes it a copy of other texts.
+COPY_PERCENT = 75
 #: Most boilerplate lines, over all sites, that are sent to every executor (8 bytes each).
 BROADCAST_LINES = 1_000_000
 #: Parts that a site's pages are dealt over where the lines are too many for that.
@@ -47,6 +50,11 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"[^\x20\x09-\x0D]")
 
 
+def full_chars(lines: str) -> Column:
+    """Characters of the lines that are not blank."""
+    return F.length(F.array_join(F.filter(lines, lambda x: ~is_blank(x)), ""))
+
+
 def boilerplate_lines(pages: DataFrame, site: Column, text: Column, max_share: float = MAX_SHARE,
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """(site, keys): for each site with boilerplate, the keys of its boilerplate lines."""
@@ -84,7 +92,8 @@ def without_boilerplate(pages: DataFrame, site_col: str = "source", text_col: st
         F.when(F.col("keys").isNotNull(),
                F.filter("lines", lambda x: is_blank(x) | ~F.array_contains("keys", line_key(x)))).alias("left"))
     n_left = F.size(F.filter("left", lambda x: ~is_blank(x)))
-    marked = marked.withColumn("n_dropped", F.when(n_left > 0, F.col("n_lines") - n_left).otherwise(0))
+    is_copy = 100 * (full_chars("lines") - full_chars("left")) >= COPY_PERCENT * full_chars("lines")
+    marked = marked.withColumn("n_dropped", F.when(is_copy, 0).otherwise(F.coalesce(F.col("n_lines") - n_left, F.lit(0))))
     return marked.select("row", F.when(F.col("n_dropped") > 0, F.array_join("left", "\n"))
                          .otherwise(F.col("text")).alias("text"),
                          F.coalesce("n_lines", F.lit(0)).alias("n_lines"), "n_dropped")
