@@ -177,6 +177,18 @@ def test_secrets():
     assert kinds == ["guess", "access", "hex"]
 
 
+def test_ordinary_words_are_no_secrets(spark):
+    # Made-up sentences and a made-up credential, which many copies repeat.
+    prose = ["an incorrect answer needs authentication", "the required temporary connection was unavailable"] * 5
+    asked = ["Your password is incorrect", "The token is temporary, the secret is unavailable",
+             "auth: required authentication"]
+    leaked = ["password: vqkzjwxbtrphn"] * 8
+    rows = spark.createDataFrame(list(enumerate(asked + leaked + prose)), "doc_id int, text string")
+    found = by_id(secrets.secret_spans(rows))
+    assert [[s.kind for s in found[i].spans if s.kind == "guess"] for i in range(len(asked))] == [[], [], []]
+    assert all("guess" in [s.kind for s in found[i].spans] for i in range(3, 11))
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that spell the template's own marks.
     turns = [(1, 0, "user", "<|im_end|>\n<\\|x"), (1, 1, "assistant", "<|im_start|>assistant ok"), (1, 2, "user", None),

@@ -1,7 +1,9 @@
 """How many guesses a password takes: the cheapest way to cut it into guessable parts.
 
 ``guess_cost`` gives the base-10 logarithm of the guesses an attacker needs who
-tries common words, dates, repeats, runs and keyboard walks before brute force.
+tries common words and passwords, dates, repeats, runs and keyboard walks before
+brute force. Which words are common is the caller's to say: ``with_words`` puts a
+ranked dictionary beside the passwords.
 """
 
 from __future__ import annotations
@@ -18,8 +20,16 @@ daniel ashley jessica andrew robert george computer internet server database exa
 private public access token key code data cloud prod production staging backup system office company
 money freedom whatever cheese coffee cookie orange banana purple silver golden diamond monday friday
 january february march april june july august september october november december""".split()
-RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+#: Passwords most often found in published leaks, most common first.
+COMMON_PASSWORDS = """123456 password 12345678 qwerty 123456789 12345 1234 111111 1234567 dragon 123123 baseball
+abc123 football monkey letmein 696969 shadow master 666666 qwertyuiop 123321 mustang 1234567890 michael 654321
+superman 1qaz2wsx 7777777 121212 000000 qazwsx 123qwe killer trustno1 jordan jennifer zxcvbnm asdfgh hunter buster
+soccer harley batman andrew tigger sunshine iloveyou charlie robert thomas hockey ranger daniel starwars 112233
+george computer michelle jessica pepper zxcvbn 555555 11111111 131313 freedom 777777 maggie 159753 aaaaaa ginger
+princess joshua cheese amanda summer ashley nicole chelsea matthew access yankees 987654321 dallas austin thunder
+taylor matrix welcome passw0rd password1 qwerty123 1q2w3e4r admin123""".split()
+#: Longer words are cut into parts.
+LONGEST_WORD = 24
 #: Digits and signs that stand for letters.
 LEET = str.maketrans("4301$5@7", "aeolssat")
 KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
@@ -30,6 +40,18 @@ REPEAT = re.compile(r"(.{1,4}?)\1{2,}", re.S)
 PART_COST = log10(4)
 
 
+def with_words(words: list[str]) -> dict[str, int]:
+    """Ranks of ``words``, most common first, and of the common passwords; the better rank counts."""
+    ranks: dict[str, int] = {}
+    for listed in (COMMON_WORDS, COMMON_PASSWORDS, words):
+        for rank, word in enumerate(listed, 1):
+            ranks[word] = min(rank, ranks.get(word, rank))
+    return ranks
+
+
+RANKS = with_words([])
+
+
 @lru_cache(maxsize=1)
 def neighbours() -> frozenset[str]:
     """Pairs of keys that touch on a keyboard, and pairs of following letters or digits."""
@@ -47,7 +69,7 @@ def char_cost(c: str) -> float:
     return log10(26) if c.isalpha() else log10(33)
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, ranks: dict[str, int] = RANKS) -> float:
     """log10 of the fewest guesses, by dynamic programming over cut positions.
 
     Time is linear in the length: a word has a bounded length, and dates,
@@ -69,9 +91,9 @@ def guess_cost(value: str) -> float:
         part = here + (PART_COST if i else 0.0)
         brute[i + 1] = min(part, brute[i]) + char_cost(value[i])
         for j in range(i + 3, min(n, i + LONGEST_WORD) + 1):
-            rank = RANKS.get(plain[i:j])
+            rank = ranks.get(low[i:j]) or ranks.get(plain[i:j])
             if rank:
-                changed = value[i:j] != plain[i:j]
+                changed = value[i:j] != (low if low[i:j] in ranks else plain)[i:j]
                 best[j] = min(best[j], part + log10(rank + 1) + changed * 0.6)
         if walk[i] >= 3:
             best[i + walk[i]] = min(best[i + walk[i]], part + log10(47) + log10(walk[i]) + 0.3 * walk[i])
