@@ -91,21 +91,25 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
                        .select("block", F.lit(buckets).alias("buckets"), F.col("slots.ratio").alias("ratios")))
 
 
-def mean_ratios(docs: DataFrame, ratios: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(scored_id, score): the mean log ratio of the n-grams of every text that has any."""
+def with_score(rows: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``rows`` with ``score``, the mean log ratio of their ``grams``, in place of those; 0 without any.
+
+    Rows are told apart by their other columns. Map tasks add up a row's ratios before the shuffle.
+    """
+    others = [c for c in rows.columns if c != "grams"]
     bucket = F.pmod("gram", F.lit(ratios.first().buckets))
-    grams = exploded_grams(texts(docs, id_col, text_col), "doc_id").select("doc_id", bucket.alias("bucket"))
+    grams = rows.select(*others, F.explode_outer("grams").alias("gram")).select(*others, bucket.alias("bucket"))
     found = grams.join(F.broadcast(ratios.select("block", "ratios")),
-                       F.shiftright("bucket", BLOCK.bit_length() - 1) == F.col("block"))
+                       F.shiftright("bucket", BLOCK.bit_length() - 1) == F.col("block"), "left")
     slot = F.col("bucket").bitwiseAND(F.lit(BLOCK - 1)).cast("int")
-    return (found.select("doc_id", F.get("ratios", slot).cast("double").alias("ratio"))
-            .groupBy(F.col("doc_id").alias("scored_id")).agg(F.avg("ratio").alias("score")))
+    return (found.select(*others, F.get("ratios", slot).cast("double").alias("ratio"))
+            .groupBy(*others).agg(F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("score")))
 
 
-def measured(docs: DataFrame, ratios: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+def measured(docs: DataFrame, ratios: DataFrame, text_col: str = "text") -> DataFrame:
     """``row`` (the columns of ``docs`` without the text) with its text measures and its score.
 
-    ``id_col`` tells the rows of ``docs`` apart; ``ratios`` is from ``log_ratios``.
+    ``ratios`` is from ``log_ratios``. Rows of ``docs`` differ in some column other than the text.
     word_chars: characters inside words. n_symbols: characters of ``#*$%&|<>``.
     n_dup_lines: lines with a word that equal an earlier line. n_repeat_words:
     words inside three-word windows that occur more than once in the text.
@@ -116,10 +120,10 @@ def measured(docs: DataFrame, ratios: DataFrame, text_col: str = "text", id_col:
         F.col("row").dropFields(f"`{text_col}`").alias("row"), "hashes", lines.alias("lines"),
         F.length(F.array_join("words", "")).alias("word_chars"),
         (F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]+", ""))).alias("n_symbols"),
-        window_hashes(3).alias("windows"))
+        F.concat("hashes", window_hashes(2)).alias("grams"), window_hashes(3).alias("windows"))
     windows = F.col("windows")
     staged = staged.select(
-        "row", F.size("hashes").cast("long").alias("n_words"),
+        "row", "grams", F.size("hashes").cast("long").alias("n_words"),
         F.col("word_chars").cast("long").alias("word_chars"),
         F.col("n_symbols").cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -132,9 +136,7 @@ def measured(docs: DataFrame, ratios: DataFrame, text_col: str = "text", id_col:
                      | x.h.eqNullSafe(F.when(j > 0, F.get(ordered, j - 1).h)))
     covered = F.array_distinct(F.flatten(F.transform(twice, lambda x: F.array(x.i, x.i + 1, x.i + 2))))
     staged = staged.withColumn("n_repeat_words", F.coalesce(F.size(covered), F.lit(0)).cast("long")).drop("sorted")
-    scores = mean_ratios(docs, ratios, id_col, text_col)
-    return (staged.join(scores, F.col(f"row.`{id_col}`").eqNullSafe(F.col("scored_id")), "left")
-            .withColumn("score", F.coalesce("score", F.lit(0.0))).drop("scored_id"))
+    return with_score(staged, ratios)
 
 
 def judged(docs: DataFrame, ratios: DataFrame, text_col: str = "text", min_score: float = MIN_SCORE,
