@@ -93,7 +93,8 @@ def without_boilerplate(pages: DataFrame, site_col: str = "source", text_col: st
                F.filter("lines", lambda x: is_blank(x) | ~F.array_contains("keys", line_key(x)))).alias("left"))
     n_left = F.size(F.filter("left", lambda x: ~is_blank(x)))
     is_copy = 100 * (full_chars("lines") - full_chars("left")) >= COPY_PERCENT * full_chars("lines")
-    marked = marked.withColumn("n_dropped", F.when(is_copy, 0).otherwise(F.coalesce(F.col("n_lines") - n_left, F.lit(0))))
+    marked = marked.withColumn("n_dropped", F.when(
+        n_left < F.col("n_lines"), F.when(is_copy, 0).otherwise(F.col("n_lines") - n_left)).otherwise(0))
     return marked.select("row", F.when(F.col("n_dropped") > 0, F.array_join("left", "\n"))
                          .otherwise(F.col("text")).alias("text"),
                          F.coalesce("n_lines", F.lit(0)).alias("n_lines"), "n_dropped")
