@@ -6,15 +6,17 @@ sums that over all kept terms for each pair of sources, and lists for each sourc
 the terms it overuses most against its whole language. Shares and differences are
 whole numbers, so a rerun gives the same report on any cluster.
 
-Term strings are looked at late. Tasks count terms locally and write the counts as
-columns; from there only 64-bit digests are shuffled and joined. The smallest and
-largest string of every kept digest show whether two terms share it; such a digest
-is counted again with its terms apart. The text of a term is joined back only to
-the rows that the report lists.
+Term strings are looked at late. Tasks count terms locally; counts are shuffled and
+joined by 64-bit digests alone. The smallest and largest string of every digest
+show whether two terms share it. If any do, the texts are counted once more with such
+terms apart. The text of a term is joined back only to the rows that the report lists.
 
 Null texts, languages and sources count as empty strings. A source without any kept
 term has count 0 for all of them; a language without kept terms has pairs of value 0
 and lists no terms. A hot source or term is summed in every task before the shuffle.
+
+The list of sources goes to all tasks. The report has a row for each pair of them, so
+it is short wherever the report can be written.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trialscope.llm.tables import read_table
+from trialscope.llm.tables import read_table, stored
 from trialscope.session import cut_lineage
 
 #: Documents of a language that a kept term occurs in at least.
@@ -37,74 +39,56 @@ MIN_DOCS = 3
 TOP_TERMS = 200
 #: A share of 1.
 SCALE = 1_000_000_000
-#: Terms that a task counts before it hands them on.
-HELD_TERMS = 200_000
+#: Counts that a task holds before it hands them on.
+HELD_COUNTS = 500_000
 #: Kept terms that are compared over all sources at once.
-BLOCK_TERMS = 256
+BLOCK_TERMS = 1024
 
 #: Letters are A to Z in lower case and all bytes of characters beyond ASCII; the rest parts terms.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
-TERM = ["digest", "split"]
+#: A term of a language: split is empty unless others share its digest, and its text then.
+TERM = ["lang", "digest", "split"]
+
 
+def term_counts(docs: DataFrame, groups: dict[tuple[str, str], int], langs: dict[str, int], digest_bits: int,
+                shared: frozenset[int] = frozenset()) -> DataFrame:
+    """Partial counts of terms, in two kinds of rows.
 
-def term_counts(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
-    """(lang, source, digest, term, n, docs): occurrences and documents of each term, as partial counts."""
-    def flushed(held: dict) -> pd.DataFrame:
-        rows = [(lang, source, xxhash.xxh3_64_intdigest(term) >> (64 - digest_bits), term.decode(), n, with_term[term])
-                for (lang, source), (found, with_term) in held.items() for term, n in found.items()]
-        held.clear()
-        table = pd.DataFrame(rows, columns=["lang", "source", "digest", "term", "n", "docs"])
-        table["digest"] = table["digest"].astype("uint64").to_numpy().view(np.int64)
-        return table
+    One has a source and ``n``, how often the term occurs there. The other, without a
+    source, has the term's text and ``n``, the documents of the language with it.
+    Languages and sources go by number. Terms whose digest is ``shared`` are split.
+    """
+    columns = ["lang", "digest", "split", "source", "term", "n"]
+
+    def flushed(held: dict, with_term: dict) -> Iterator[pd.DataFrame]:
+        for lang, docs_with in with_term.items():
+            texts = {t: t.decode() for t in docs_with}
+            digests = {t: xxhash.xxh3_64_intdigest(t) >> (64 - digest_bits) for t in docs_with}
+            splits = {t: texts[t] if digests[t] in shared else "" for t in docs_with}
+            counted = [(None, texts, docs_with)] + [(source, None, n) for (of, source), n in held.items() if of == lang]
+            for source, text, n in counted:
+                yield pd.DataFrame({
+                    "lang": langs[lang], "digest": np.array([digests[t] for t in n], dtype=np.uint64).view(np.int64),
+                    "split": [splits[t] for t in n], "source": None if source is None else groups[lang, source],
+                    "term": None if text is None else list(text.values()), "n": list(n.values())}, columns=columns)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = defaultdict(lambda: (Counter(), Counter()))
-        size = 0
+        held, with_term, size = defaultdict(Counter), defaultdict(Counter), 0
         for batch in batches:
             for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
                 terms = text.encode().translate(LETTERS).split()
-                found, with_term = held[lang, source]
-                size -= len(found)
-                found.update(terms)
-                with_term.update(set(terms))
-                size += len(found)
-                if size >= HELD_TERMS:
-                    yield flushed(held)
+                for counts, found in ((held[lang, source], terms), (with_term[lang], set(terms))):
+                    size -= len(counts)
+                    counts.update(found)
+                    size += len(counts)
+                if size >= HELD_COUNTS:
+                    yield from flushed(held, with_term)
+                    held.clear()
+                    with_term.clear()
                     size = 0
-        yield flushed(held)
-
-    return docs.mapInPandas(run, "lang string, source string, digest long, term string, n long, docs long")
-
-
-def kept_terms(counts: DataFrame, min_docs: int) -> DataFrame:
-    """The terms of ``counts`` (by lang, digest and split) in enough documents of their language."""
-    return counts.groupBy("lang", *TERM).agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-
+        yield from flushed(held, with_term)
 
-def group_counts(partial: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """(lang, source, digest, split, n) of every kept term; split is its text where others share the digest."""
-    by_digest = (partial.groupBy("lang", "source", "digest").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-                 .withColumn("split", F.lit(None).cast("string")))
-    by_digest = cut_lineage(by_digest)
-    maybe = cut_lineage(kept_terms(by_digest, min_docs).select("digest").distinct())
-    shared = cut_lineage(partial.join(maybe, "digest", "left_semi").groupBy("digest")
-                         .agg(F.min("term").alias("least"), F.max("term").alias("most"))
-                         .where("least <> most").select("digest"))
-    counts = by_digest
-    if not shared.isEmpty():
-        apart = (partial.join(shared, "digest", "left_semi").groupBy("lang", "source", "digest", F.col("term").alias("split"))
-                 .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-        counts = cut_lineage(by_digest.join(shared, "digest", "left_anti").unionByName(apart))
-    kept = kept_terms(counts, min_docs).select("lang", *TERM)
-    return cut_lineage(same_terms(counts, kept, "left_semi", "lang").select("lang", "source", *TERM, "n"))
-
-
-def same_terms(left: DataFrame, right: DataFrame, how: str, *keys: str) -> DataFrame:
-    """``left`` joined to ``right`` on ``keys`` and the term; an absent split equals an absent split."""
-    names = [*keys, *TERM]
-    renamed = right.select(*[F.col(c).alias(f"{c}_" if c in names else c) for c in right.columns])
-    on = [F.col(c) == F.col(f"{c}_") for c in (*keys, "digest")] + [F.col("split").eqNullSafe(F.col("split_"))]
-    return left.join(renamed, on, how).drop(*[f"{c}_" for c in names])
+    return docs.mapInPandas(run, "lang int, digest long, split string, source int, term string, n long")
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -112,81 +96,59 @@ def share(count: Column, total: Column, terms: Column) -> Column:
     return F.call_function("div", F.lit(SCALE) * (count + 1), total + terms) + 1
 
 
-def group_totals(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """(lang, source, total, terms, lang_total) for every group of ``docs``; terms counts the language's kept terms."""
-    groups = docs.select("lang", "source").distinct()
-    of_group = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    of_lang = counts.groupBy("lang", *TERM).agg(F.sum("n").alias("n")).groupBy("lang").agg(
-        F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
-    zero = F.lit(0).cast("long")
-    return cut_lineage(groups.join(of_group, ["lang", "source"], "left").join(of_lang, "lang", "left").select(
-        "lang", "source", *[F.coalesce(c, zero).alias(c) for c in ("total", "terms", "lang_total")]))
-
-
-def pair_differences(counts: DataFrame, totals: DataFrame) -> DataFrame:
+def pair_differences(by_term: DataFrame, listed: pd.DataFrame) -> DataFrame:
     """(lang, source, item, value): every source of a language against each other one, over all kept terms.
 
-    A block of terms is a matrix with a column for each source, and every task adds up
-    its blocks. The sources themselves go to all tasks: the result has a row for each
-    pair of them, so they are few wherever it can be written.
+    A block of terms is a matrix with a column for each source; every task adds up its blocks.
     """
-    listed = totals.select("lang", "source", "total", "terms").toPandas()
-    sources = {lang: part.sort_values("source").reset_index(drop=True) for lang, part in listed.groupby("lang")}
-    places = {lang: {s: i for i, s in enumerate(part["source"])} for lang, part in sources.items()}
+    of_lang = {lang: part.sort_values("source") for lang, part in listed.groupby("lang")}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = {}
-
-        def add(lang: str, rows: list) -> None:
-            part = sources[lang]
-            n = np.zeros((len(rows), len(part)), dtype=np.int64)
-            for i, (names, found) in enumerate(rows):
-                n[i, [places[lang][s] for s in names]] = found
-            p = 1 + SCALE * (n + 1) // (part["total"].to_numpy() + part["terms"].to_numpy())
-            total = sums.setdefault(lang, np.zeros((len(part), len(part)), dtype=np.int64))
-            for j in range(len(part)):
-                q = p[:, j:j + 1]
-                total[:, j] += ((p - q) ** 2 // q).sum(axis=0)
-
-        held = defaultdict(list)
         for batch in batches:
-            for lang, names, found in zip(batch["lang"], batch["sources"], batch["ns"]):
-                held[lang].append((names, found))
-                if len(held[lang]) == BLOCK_TERMS:
-                    add(lang, held.pop(lang))
-        for lang, rows in held.items():
-            add(lang, rows)
+            for lang, rows in batch.groupby("lang"):
+                part = of_lang[lang]
+                sources, smoothed = part["source"].to_numpy(), (part["total"] + part["terms"]).to_numpy()
+                total = sums.setdefault(lang, np.zeros((len(part), len(part)), dtype=np.int64))
+                for at in range(0, len(rows), BLOCK_TERMS):
+                    block = rows[at:at + BLOCK_TERMS]
+                    n = np.zeros((len(block), len(part)), dtype=np.int64)
+                    row = np.repeat(np.arange(len(block)), block["sources"].map(len))
+                    n[row, np.searchsorted(sources, np.concatenate(block["sources"].to_list()))] = np.concatenate(
+                        block["ns"].to_list())
+                    p = 1 + SCALE * (n + 1) // smoothed
+                    for j in range(len(part)):
+                        q = p[:, j:j + 1]
+                        total[:, j] += ((p - q) ** 2 // q).sum(axis=0)
         for lang, total in sums.items():
-            names = sources[lang]["source"].to_numpy()
-            for i, name in enumerate(names):
-                yield pd.DataFrame({"lang": lang, "source": name, "item": names, "value": total[i]})
+            sources = of_lang[lang]["source"].to_numpy()
+            for i, source in enumerate(sources):
+                yield pd.DataFrame({"lang": lang, "source": source, "item": sources, "value": total[i]})
 
-    # A term has one count for each source at most, so these lists are as short as the list of sources.
-    by_term = counts.groupBy("lang", *TERM).agg(F.collect_list(F.struct("source", "n")).alias("found")).select(
-        "lang", F.col("found.source").alias("sources"), F.col("found.n").alias("ns"))
-    compared = by_term.mapInPandas(run, "lang string, source string, item string, value long")
+    compared = by_term.select("lang", "sources", "ns").mapInPandas(run, "lang int, source int, item int, value long")
     # Languages without kept terms have no block; their pairs differ by nothing.
-    idle = totals.where("terms = 0").select("lang", "source")
-    others = idle.select("lang", F.col("source").alias("item"))
-    pairs = compared.unionByName(idle.join(others, "lang").withColumn("value", F.lit(0).cast("long")))
-    return pairs.where("source <> item").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-
-
-def overused_terms(counts: DataFrame, totals: DataFrame, partial: DataFrame, top: int = TOP_TERMS) -> DataFrame:
-    """(lang, source, item, value, rank): the terms that each source overuses most against its language."""
-    of_lang = counts.groupBy("lang", *TERM).agg(F.sum("n").alias("lang_n"))
-    p, q = share(F.col("n"), F.col("total"), F.col("terms")), share(F.col("lang_n"), F.col("lang_total"), F.col("terms"))
-    rated = (same_terms(counts, of_lang, "inner", "lang").join(totals, ["lang", "source"])
-             .select("lang", "source", *TERM, p.alias("p"), q.alias("q")).where("p > q")
-             .withColumn("value", F.call_function("div", (F.col("p") - F.col("q")) * (F.col("p") - F.col("q")), F.col("q"))))
-    group = Window.partitionBy("lang", "source").orderBy(F.desc("value"))
+    idle = [(int(a.lang), int(a.source), int(b), 0) for part in of_lang.values() for a in part.itertuples()
+            if a.terms == 0 for b in part["source"]]
+    none = by_term.sparkSession.createDataFrame(idle, compared.schema)
+    return (compared.unionByName(none).where("source <> item").groupBy("lang", "source", "item")
+            .agg(F.sum("value").alias("value")))
+
+
+def overused_terms(by_term: DataFrame, totals: DataFrame, terms: DataFrame, top: int) -> DataFrame:
+    """(source, item, value, rank): the terms that each source overuses most against its language."""
+    in_lang = F.aggregate("ns", F.lit(0).cast("long"), lambda a, n: a + n)
+    counts = by_term.select(*TERM, in_lang.alias("in_lang"), F.explode(F.arrays_zip("sources", "ns")).alias("at")).select(
+        *TERM, "in_lang", F.col("at.sources").alias("source"), F.col("at.ns").alias("n"))
+    p, q = share(F.col("n"), F.col("total"), F.col("terms")), share(F.col("in_lang"), F.col("lang_total"), F.col("terms"))
+    rated = (counts.join(F.broadcast(totals.drop("lang")), "source").select("source", *TERM, p.alias("p"), q.alias("q"))
+             .where("p > q").select("source", *TERM, F.call_function(
+                 "div", (F.col("p") - F.col("q")) * (F.col("p") - F.col("q")), F.col("q")).alias("value")))
+    group = Window.partitionBy("source")
     # Terms that tie with the last place stay until their text can tell them apart.
-    near_top = cut_lineage(rated.withColumn("place", F.rank().over(group)).where(F.col("place") <= top))
-    wanted = near_top.where("split is null").select("digest").distinct()
-    texts = partial.join(wanted, "digest", "left_semi").groupBy("digest").agg(F.min("term").alias("text"))
-    named = near_top.join(texts, "digest", "left").select(
-        "lang", "source", F.coalesce("split", "text").alias("item"), "value")
-    return named.withColumn("rank", F.row_number().over(group.orderBy(F.desc("value"), "item"))).where(F.col("rank") <= top)
+    near_top = cut_lineage(rated.withColumn("place", F.rank().over(group.orderBy(F.desc("value")))).where(F.col("place") <= top))
+    named = near_top.join(terms.select(*TERM, F.col("text").alias("item")), TERM)
+    place = F.row_number().over(group.orderBy(F.desc("value"), "item"))
+    return named.select("source", "item", "value", place.alias("rank")).where(F.col("rank") <= top)
 
 
 def divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_TERMS, digest_bits: int = 64) -> DataFrame:
@@ -196,15 +158,48 @@ def divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_TERMS,
     ``term`` lists what it overuses. Ranks start at 1 for each source and part, by
     falling value, then by item. Fewer ``digest_bits`` make terms share digests.
     """
+    spark = docs.sparkSession
     rows = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    partial = cut_lineage(term_counts(rows, digest_bits))
-    counts = group_counts(partial, min_docs)
-    totals = group_totals(rows, counts)
-    ranks = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    pairs = pair_differences(counts, totals).withColumn("rank", F.row_number().over(ranks))
-    parts = [part.select("lang", "source", F.lit(name).alias("part"), "item", "value", "rank")
-             for name, part in (("pair", pairs), ("term", overused_terms(counts, totals, partial, top)))]
-    return parts[0].unionByName(parts[1])
+    names = sorted(tuple(r) for r in rows.select("lang", "source").distinct().collect())
+    groups = {name: i for i, name in enumerate(names)}
+    langs = {lang: i for i, lang in enumerate(sorted({lang for lang, _ in names}))}
+
+    shared = frozenset()
+    while True:
+        partial = stored(term_counts(rows, groups, langs, digest_bits, shared))
+        terms = stored(partial.where("source is null").groupBy(*TERM).agg(
+            F.sum("n").alias("docs"), F.min("term").alias("text"), F.max("term").alias("last")).where(F.col("docs") >= min_docs))
+        # Hardly any of 64-bit digests, so they fit the driver.
+        met = terms.where("text <> last").select("digest").distinct().collect()
+        if not met:
+            break
+        shared |= {r.digest for r in met}
+
+    counts = partial.where("source is not null").join(terms.select(*TERM), TERM, "left_semi")
+    # A term has one count for each source at most, so these lists are as short as the list of sources.
+    by_term = stored(counts.groupBy(*TERM, "source").agg(F.sum("n").alias("n"))
+                     .groupBy(*TERM).agg(F.collect_list(F.struct("source", "n")).alias("found"))
+                     .select(*TERM, F.col("found.source").alias("sources"), F.col("found.n").alias("ns")))
+
+    known = by_term.select(F.explode(F.arrays_zip("sources", "ns")).alias("at")).groupBy("at.sources").agg(
+        F.sum("at.ns").alias("total")).collect()
+    listed = pd.DataFrame([(i, langs[lang]) for (lang, _), i in groups.items()], columns=["source", "lang"])
+    listed["total"] = listed["source"].map(dict(map(tuple, known))).fillna(0).astype("int64")
+    kept = dict(map(tuple, by_term.groupBy("lang").count().collect()))
+    listed["terms"] = listed["lang"].map(kept).fillna(0).astype("int64")
+    listed["lang_total"] = listed.groupby("lang")["total"].transform("sum")
+    totals = spark.createDataFrame([tuple(map(int, r)) for r in listed.itertuples(index=False)],
+                                   "source int, lang int, total long, terms long, lang_total long")
+
+    named = F.broadcast(spark.createDataFrame([(i, *name) for name, i in groups.items()],
+                                              "id int, lang string, source string"))
+    others = named.select(F.col("id").alias("item"), F.col("source").alias("other"))
+    pairs = pair_differences(by_term, listed).select("source", "item", "value").join(others, "item").select(
+        "source", F.lit("pair").alias("part"), F.col("other").alias("item"), "value", F.row_number().over(
+            Window.partitionBy("source").orderBy(F.desc("value"), "other")).alias("rank"))
+    overused = overused_terms(by_term, totals, terms, top).select("source", F.lit("term").alias("part"), "item", "value", "rank")
+    return (pairs.unionByName(overused).withColumnRenamed("source", "id").join(named, "id")
+            .select("lang", "source", "part", "item", "value", "rank"))
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialscope.session import fresh_dir
+
 #: Python, C and SQL call these six characters white space; all others belong to words.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
@@ -32,3 +34,14 @@ def packed(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     return docs.select(F.struct(F.col("*")).alias("row"),
                        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder for job state and read again.
+
+    Cuts the lineage as a checkpoint does, but takes far less room: columns are
+    compressed, and a later query reads only those it needs.
+    """
+    path = fresh_dir(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
