@@ -17,8 +17,8 @@ above that.
    against its nearest hub, which finds most components in work that grows with the
    number of sets, however large a family of near copies is.
 3. Keys whose sets lie in several components are left. There, all sets outside the
-   largest component are paired with the sets of other components, if sizes and
-   signatures permit a link.
+   largest component meet the sets of other components. Sizes and outlines, which never
+   rule out a link, leave hardly any pairs but linked ones.
 
 Links are confirmed on the full shingle sets. Null texts count as empty; texts
 without words link with nothing. A text with fewer words than a shingle has its whole
@@ -32,11 +32,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.llm.components import connected_components
-from trialscope.llm.near_duplicates import shingles, verified
+from trialscope.llm.near_duplicates import (OUTLINE, OUTLINE_SCHEMA, differing, outline, possible, shingles, sketch,
+                                            verified)
 from trialscope.llm.tables import read_table, texts
 from trialscope.session import cut_lineage
 
@@ -44,10 +45,6 @@ from trialscope.session import cut_lineage
 WIDTH, PERCENT = 5, 85
 CHUNKS, CHUNK = 8, 5
 POSITIONS = CHUNKS * CHUNK
-#: Signatures further apart than this come from similar texts once in ten million times.
-FARTHEST = 20
-#: Bits of each position that the outline keeps, which rules out most pairs where keys meet.
-OUTLINE_BITS = 3
 
 _random = np.random.default_rng(0)
 FLIPS, FACTORS = (_random.integers(0, 2**64, POSITIONS, dtype=np.uint64) for _ in range(2))
@@ -57,9 +54,6 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 OTHERS = np.array([[j for j in range(CHUNK) if j != left_out] for left_out in range(CHUNK)])
 PLACES = _random.integers(0, 2**64, (CHUNKS, CHUNK), dtype=np.uint64)
 SHIFTS = np.array([48, 32, 16, 0], dtype=np.uint64)
-HALF = POSITIONS // 2
-OUTLINE_SHIFTS = np.arange(HALF, dtype=np.uint64) * np.uint64(OUTLINE_BITS)
-FIRST_BITS = sum(1 << (OUTLINE_BITS * i) for i in range(HALF))
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
@@ -76,43 +70,19 @@ def chunk_keys(values: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29))).ravel().view(np.int64)
 
 
-def outline(values: np.ndarray) -> np.ndarray:
-    """A few bits of every position, in two numbers."""
-    few = values & np.uint64((1 << OUTLINE_BITS) - 1)
-    return (few.reshape(2, HALF) << OUTLINE_SHIFTS).sum(axis=1, dtype=np.uint64).view(np.int64)
-
-
 def with_signatures(rows: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n, set_id, keys, low, high): size, identity, keys and outline of every text's shingle set."""
+    """(doc_id, n, set_id, keys) and the outline of every text's shingle set; n is its size."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         none = np.empty(0, dtype=np.int64)
         for b in batches:
             found = []
             for doc_id, text in zip(b["doc_id"], b["text"]):
                 s = shingles(text, width)
-                values = signature(s) if len(s) else None
                 found.append((doc_id, len(s), xxhash.xxh3_128_digest(s.tobytes()),
-                              *((none, 0, 0) if values is None else (chunk_keys(values), *outline(values)))))
-            yield pd.DataFrame(found, columns=["doc_id", "n", "set_id", "keys", "low", "high"])
-
-    return rows.mapInPandas(run, "doc_id long, n long, set_id binary, keys array<long>, low long, high long")
-
-
-def apart(a: str, b: str) -> Column:
-    """Positions at which two outlines differ; the signatures differ there too."""
-    def differing(half: str) -> Column:
-        bits = F.col(f"{half}_{a}").bitwiseXOR(F.col(f"{half}_{b}"))
-        for k in range(1, OUTLINE_BITS):
-            bits = bits.bitwiseOR(F.shiftright(F.col(f"{half}_{a}").bitwiseXOR(F.col(f"{half}_{b}")), k))
-        return F.bit_count(bits.bitwiseAND(F.lit(FIRST_BITS)))
-
-    return differing("low") + differing("high")
-
+                              chunk_keys(signature(s)) if len(s) else none, *outline(sketch(s))))
+            yield pd.DataFrame(found, columns=["doc_id", "n", "set_id", "keys", *OUTLINE])
 
-def possible(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and outlines permit a link."""
-    n_a, n_b = F.col(f"n_{a}"), F.col(f"n_{b}")
-    return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (apart(a, b) <= FARTHEST)
+    return rows.mapInPandas(run, "doc_id long, n long, set_id binary, keys array<long>, " + OUTLINE_SCHEMA)
 
 
 def side(sets: DataFrame, name: str) -> DataFrame:
@@ -124,7 +94,7 @@ def nearest_hubs(shared: DataFrame, outlines: DataFrame, percent: int) -> DataFr
     """(a, b): every set with the nearest hub among those of its keys."""
     met = shared.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     near = met.join(side(outlines, "a"), "a").join(side(outlines, "b"), "b").where(possible("a", "b", percent))
-    return near.groupBy("b").agg(F.min(F.struct(apart("a", "b").alias("apart"), "a")).alias("hub")).select("hub.a", "b")
+    return near.groupBy("b").agg(F.min(F.struct(differing("a", "b").alias("apart"), "a")).alias("hub")).select("hub.a", "b")
 
 
 def pairs_between(shared: DataFrame, outlines: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
@@ -156,8 +126,8 @@ def linked_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     every = cut_lineage(with_signatures(rows, width))
     # One document stands for all with an equal set.
     sets = cut_lineage(every.where("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", "keys", "low", "high")]))
-    outlines = sets.select("doc_id", "n", "low", "high")
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", "keys", *OUTLINE)]))
+    outlines = sets.select("doc_id", "n", *OUTLINE)
     postings = sets.select("doc_id", F.explode("keys").alias("key"))
     hubs = postings.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("sets")).where("sets > 1")
     shared = cut_lineage(postings.join(hubs.select("key", "hub"), "key"))

@@ -19,7 +19,7 @@ seldom stand in a prefix. Any order gives the same links.
 
 A sketch holds, for each of some buckets, whether the set has an odd number of
 shingles there; larger sets have more buckets. Two sketches differ in no more bits than their sets differ in
-shingles, so it rules out pairs without ever losing a link. Folded to 128
+shingles, so it rules out pairs without ever losing a link. Folded to 512
 buckets, it does so already where groups meet.
 
 Texts without words have no shingles and link with nothing. A text with fewer
@@ -49,6 +49,9 @@ WIDTH, PERCENT = 5, 80
 BUCKET_BITS = 18
 #: Fewest buckets of a sketch; there are at least twice as many as shingles.
 SKETCH_BITS = 512
+#: The folded sketch, 64 buckets in each column.
+OUTLINE = [f"bits{i}" for i in range(SKETCH_BITS // 64)]
+OUTLINE_SCHEMA = ", ".join(f"{c} long" for c in OUTLINE)
 #: Ids that are sent to every executor at most; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -84,6 +87,11 @@ def folded(bits: np.ndarray, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(bits.reshape(-1, size), axis=0)
 
 
+def outline(bits: np.ndarray) -> np.ndarray:
+    """The values of the outline's columns for a sketch."""
+    return folded(bits, SKETCH_BITS // 8).view(np.int64)
+
+
 def bucket_counts(rows: DataFrame, width: int) -> np.ndarray:
     """How many (text, shingle) pairs of ``rows`` fall into each bucket."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -102,10 +110,9 @@ def bucket_counts(rows: DataFrame, width: int) -> np.ndarray:
 
 
 def with_prefixes(rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n, set_id, prefix_id, prefix, sketch, low, high) of every text's set.
+    """(doc_id, n, set_id, prefix_id, prefix, sketch) and the outline of every text's set.
 
-    set_id identifies the set, prefix_id its size and prefix, both as 128-bit hashes;
-    low and high are the folded sketch.
+    set_id identifies the set, prefix_id its size and prefix, both as 128-bit hashes.
     """
     counts = rows.sparkSession.sparkContext.broadcast(bucket_counts(rows, width))
 
@@ -119,11 +126,11 @@ def with_prefixes(rows: DataFrame, width: int, percent: int) -> DataFrame:
                 prefix, bits = s[order[:length]], sketch(s)
                 found.append((doc_id, len(s), xxhash.xxh3_128_digest(s.tobytes()),
                               xxhash.xxh3_128_digest(prefix.tobytes(), seed=len(s)), prefix, bits.tobytes(),
-                              *folded(bits, 16).view(np.int64)))
-            yield pd.DataFrame(found, columns=["doc_id", "n", "set_id", "prefix_id", "prefix", "sketch", "low", "high"])
+                              *outline(bits)))
+            yield pd.DataFrame(found, columns=["doc_id", "n", "set_id", "prefix_id", "prefix", "sketch", *OUTLINE])
 
     return rows.mapInPandas(run, "doc_id long, n long, set_id binary, prefix_id binary, prefix array<long>, "
-                                 "sketch binary, low long, high long")
+                                 "sketch binary, " + OUTLINE_SCHEMA)
 
 
 def kept_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -143,14 +150,17 @@ def within_reach(differing: Column, n_a: str, n_b: str, percent: int) -> Column:
     return (100 + percent) * differing <= (100 - percent) * (F.col(n_a) + F.col(n_b))
 
 
+def differing(a: str, b: str) -> Column:
+    """Buckets in which two outlines differ; null without both."""
+    return reduce(add, [F.bit_count(F.col(f"{c}_{a}").bitwiseXOR(F.col(f"{c}_{b}"))) for c in OUTLINE])
+
+
 def possible(a: str, b: str, percent: int) -> Column:
-    """Whether groups of the sizes n_a, n_b with the folded sketches low_, high_ may have similar members.
+    """Whether groups with these sizes and outlines may have similar members.
 
-    A group of several sets has no sketch and is ruled out by size only.
+    A group of several sets has no outline and is ruled out by size only.
     """
-    differing = reduce(add, [F.bit_count(F.col(f"{half}_{a}").bitwiseXOR(F.col(f"{half}_{b}")))
-                             for half in ("low", "high")])
-    least = F.greatest(F.abs(F.col(f"n_{a}") - F.col(f"n_{b}")), F.coalesce(differing, F.lit(0)))
+    least = F.greatest(F.abs(F.col(f"n_{a}") - F.col(f"n_{b}")), F.coalesce(differing(a, b), F.lit(0)))
     return within_reach(least, f"n_{a}", f"n_{b}", percent)
 
 
@@ -200,11 +210,11 @@ def linked_components(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     every = cut_lineage(with_prefixes(rows, width, percent))
     # One document stands for all with an equal set.
     sets = cut_lineage(every.where("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", "prefix_id", "prefix", "sketch", "low", "high")]))
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", "prefix_id", "prefix", "sketch", *OUTLINE)]))
     groups = cut_lineage(sets.groupBy("prefix_id").agg(
         F.min("doc_id").alias("group"), (F.count("*") > 1).alias("several"),
         *[F.first(c).alias(c) for c in ("n", "prefix")],
-        *[F.when(F.count("*") == 1, F.first(c)).alias(c) for c in ("low", "high")]))
+        *[F.when(F.count("*") == 1, F.first(c)).alias(c) for c in OUTLINE]))
     members = cut_lineage(sets.select("prefix_id", "doc_id").join(groups.select("prefix_id", "group"), "prefix_id")
                           .select("group", "doc_id"))
     postings = groups.select("group", "several", F.explode("prefix").alias("token"))
@@ -242,7 +252,7 @@ def with_shingles(rows: DataFrame, width: int) -> DataFrame:
 
 def described(groups: DataFrame, side: str) -> DataFrame:
     """Sizes and sketches of groups, with ``side`` at the end of each name."""
-    return groups.select(*[F.col(c).alias(f"{c}_{side}") for c in ("group", "n", "low", "high")])
+    return groups.select(*[F.col(c).alias(f"{c}_{side}") for c in ("group", "n", *OUTLINE)])
 
 
 def pairs_between(shared: DataFrame, groups: DataFrame, members: DataFrame, placed: DataFrame,
@@ -256,7 +266,7 @@ def pairs_between(shared: DataFrame, groups: DataFrame, members: DataFrame, plac
     located = cut_lineage(members.join(placed, members.doc_id == placed.node, "left")
                           .select("doc_id", "group", F.coalesce("component", "doc_id").alias("component")))
     parts = (located.select("group", "component").distinct()
-             .join(groups.select("group", "n", "low", "high"), "group"))
+             .join(groups.select("group", "n", *OUTLINE), "group"))
     entries = shared.select("token", "group").join(parts, "group")
     sizes = entries.groupBy("token", "component").agg(F.count("*").alias("entries"))
     largest = (sizes.groupBy("token").agg(F.max(F.struct("entries", "component")).alias("top"), F.count("*").alias("parts"))
@@ -266,7 +276,7 @@ def pairs_between(shared: DataFrame, groups: DataFrame, members: DataFrame, plac
 
     def side(of: DataFrame, name: str) -> DataFrame:
         return of.select("token", *[F.col(c).alias(f"{c}_{name}")
-                                    for c in ("group", "component", "n", "low", "high", "in_largest")])
+                                    for c in ("group", "component", "n", *OUTLINE, "in_largest")])
 
     left, right = side(mixed.where("not in_largest"), "a"), side(mixed, "b")
     once = (F.col("component_a") < F.col("component_b")) | F.col("in_largest_b")
