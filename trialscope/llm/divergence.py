@@ -8,8 +8,8 @@ whole numbers, so a rerun gives the same report on any cluster.
 
 Term strings are looked at late. Tasks count terms locally; counts are shuffled and
 joined by 64-bit digests alone. The smallest and largest string of every digest
-show whether two terms share it. If any do, the texts are counted once more with such
-terms apart. The text of a term is joined back only to the rows that the report lists.
+show whether two terms share it. If any do, the texts are counted once more, and such
+terms get other digests. The text of a term is joined back only to the rows that the report lists.
 
 Null texts, languages and sources count as empty strings. A source without any kept
 term has count 0 for all of them; a language without kept terms has pairs of value 0
@@ -46,8 +46,16 @@ BLOCK_TERMS = 1024
 
 #: Letters are A to Z in lower case and all bytes of characters beyond ASCII; the rest parts terms.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
-#: A term of a language: split is empty unless others share its digest, and its text then.
-TERM = ["lang", "digest", "split"]
+TERM = ["lang", "digest"]
+
+
+def digest_of(term: bytes, bits: int, shared: frozenset[int]) -> int:
+    """The term's digest, of ``bits`` bits; it gets further ones, of 64 bits, while that is ``shared``."""
+    digest, seed = xxhash.xxh3_64_intdigest(term) >> (64 - bits), 0
+    while digest in shared:
+        seed += 1
+        digest = xxhash.xxh3_64_intdigest(term, seed)
+    return digest
 
 
 def term_counts(docs: DataFrame, groups: dict[tuple[str, str], int], langs: dict[str, int], digest_bits: int,
@@ -56,21 +64,22 @@ def term_counts(docs: DataFrame, groups: dict[tuple[str, str], int], langs: dict
 
     One has a source and ``n``, how often the term occurs there. The other, without a
     source, has the term's text and ``n``, the documents of the language with it.
-    Languages and sources go by number. Terms whose digest is ``shared`` are split.
+    Languages and sources go by number.
     """
-    columns = ["lang", "digest", "split", "source", "term", "n"]
+    columns = ["lang", "digest", "source", "term", "n"]
 
     def flushed(held: dict, with_term: dict) -> Iterator[pd.DataFrame]:
         for lang, docs_with in with_term.items():
-            texts = {t: t.decode() for t in docs_with}
-            digests = {t: xxhash.xxh3_64_intdigest(t) >> (64 - digest_bits) for t in docs_with}
-            splits = {t: texts[t] if digests[t] in shared else "" for t in docs_with}
-            counted = [(None, texts, docs_with)] + [(source, None, n) for (of, source), n in held.items() if of == lang]
-            for source, text, n in counted:
-                yield pd.DataFrame({
-                    "lang": langs[lang], "digest": np.array([digests[t] for t in n], dtype=np.uint64).view(np.int64),
-                    "split": [splits[t] for t in n], "source": None if source is None else groups[lang, source],
-                    "term": None if text is None else list(text.values()), "n": list(n.values())}, columns=columns)
+            digests = np.array([digest_of(t, digest_bits, shared) for t in docs_with], dtype=np.uint64).view(np.int64)
+            yield pd.DataFrame({"lang": langs[lang], "digest": digests, "source": None,
+                                "term": [t.decode() for t in docs_with], "n": list(docs_with.values())}, columns=columns)
+            place = {t: i for i, t in enumerate(docs_with)}
+            for source in [source for of, source in held if of == lang]:
+                counts = held[lang, source]
+                places = np.fromiter(map(place.__getitem__, counts), dtype=np.int64, count=len(counts))
+                yield pd.DataFrame({"lang": langs[lang], "digest": digests[places], "source": groups[lang, source],
+                                    "term": None, "n": np.fromiter(counts.values(), dtype=np.int64, count=len(counts))},
+                                   columns=columns)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, with_term, size = defaultdict(Counter), defaultdict(Counter), 0
@@ -88,7 +97,7 @@ def term_counts(docs: DataFrame, groups: dict[tuple[str, str], int], langs: dict
                     size = 0
         yield from flushed(held, with_term)
 
-    return docs.mapInPandas(run, "lang int, digest long, split string, source int, term string, n long")
+    return docs.mapInPandas(run, "lang int, digest long, source int, term string, n long")
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -173,7 +182,7 @@ def divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top: int = TOP_TERMS,
         met = terms.where("text <> last").select("digest").distinct().collect()
         if not met:
             break
-        shared |= {r.digest for r in met}
+        shared |= {r.digest % 2**64 for r in met}
 
     counts = partial.where("source is not null").join(terms.select(*TERM), TERM, "left_semi")
     # A term has one count for each source at most, so these lists are as short as the list of sources.
