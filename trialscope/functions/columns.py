@@ -53,6 +53,11 @@ def duration_months(start, end) -> Column:
     return round_half_even(days / rules.DAYS_PER_MONTH, 1)
 
 
+def clip_upper(c: Column, cap: Column) -> Column:
+    """``c``, or ``cap`` where it is larger; nulls stay null."""
+    return F.when(c > cap, cap).otherwise(c)
+
+
 def log_enrollment(c) -> Column:
     """ln(1 + enrollment)."""
     return F.ln(F.lit(1.0) + _col(c))

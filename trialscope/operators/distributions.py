@@ -1,7 +1,8 @@
 """Equal-width histograms with optional capping and a marker statistic.
 
-Per group (or for the whole table) one aggregate gives the range, the cap
-percentile and the marker; it is joined back to the rows, each row finds its
+Rows are counted per group and value first, so a large group shrinks to its
+distinct values before it is shuffled. From these counts one aggregate gives the
+range, the cap percentile and the marker; it is joined back, each value finds its
 bin, and bins are counted with a second grouped aggregate. The full bin grid
 comes from ``sequence`` over the per-group range table, so empty bins appear
 without any cross join.
@@ -14,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialscope.functions import columns as C
+from trialscope.operators.skew import with_key_values
+
 
 def _edge(lo: Column, hi: Column, i: Column, bins: int) -> Column:
     """Left edge of bin i: lo + i (hi - lo) / bins."""
@@ -47,14 +51,16 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = (),
     if not out_by:
         df = df.withColumn("__all", F.lit(0))
     v = F.col(value)
-    aggs = [F.min(v).alias("__min"), F.max(v).alias("__max")]
+    n = F.col("__rows")
+    cells = df.where(v.isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("__rows"))
+    aggs = [F.min(v).alias("__min"), F.max(v).alias("__max"), F.count(F.lit(1)).alias("__cells")]
     if cap_quantile is not None:
-        aggs.append(F.percentile(v, cap_quantile).alias("__cap"))
+        aggs.append(F.percentile(v, cap_quantile, n).alias("__cap"))
     if marker == "median":
-        aggs.append(F.median(v).alias("__marker"))
+        aggs.append(F.percentile(v, 0.5, n).alias("__marker"))
     elif marker == "mean":
-        aggs.append(F.avg(v).alias("__marker"))
-    stats = df.where(v.isNotNull()).groupBy(*by).agg(*aggs)
+        aggs.append((F.sum(v * n) / F.sum(n)).alias("__marker"))
+    stats = cells.groupBy(*by).agg(*aggs)
     if cap_quantile is not None:
         # The cap lies between min and max, so the capped range is min .. cap.
         stats = stats.withColumn("__max", F.least(F.col("__max"), F.col("__cap")))
@@ -63,13 +69,14 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = (),
         "__lo": F.when(same, F.col("__min") - 0.5).otherwise(F.col("__min")),
         "__hi": F.when(same, F.col("__max") + 0.5).otherwise(F.col("__max")),
     })
-    rows = df.where(v.isNotNull()).select(*by, value)
-    # One stats row per group: a single row for the whole table, else one per
-    # sponsor, where the planner chooses broadcast or shuffle by size.
-    rows = rows.join(F.broadcast(stats) if not out_by else stats, by)
-    capped = F.least(v, F.col("__cap")) if cap_quantile is not None else v
+    if len(out_by) == 1:
+        rows = with_key_values(cells, stats, out_by[0], "__cells", value)
+    else:
+        # A single row for the whole table, else one per group.
+        rows = cells.join(F.broadcast(stats) if not out_by else stats, by)
+    capped = C.clip_upper(v, F.col("__cap")) if cap_quantile is not None else v
     counts = (rows.withColumn("bin", bin_index(capped, F.col("__lo"), F.col("__hi"), bins))
-              .groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("trials")))
+              .groupBy(*by, "bin").agg(F.sum("__rows").alias("trials")))
     grid = stats.select(*by, "__lo", "__hi", *(["__marker"] if marker else []),
                         F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = grid.join(counts, [*by, "bin"], "left")

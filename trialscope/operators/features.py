@@ -1,9 +1,8 @@
 """Model features from cleaned trials: ranks, sponsor history and category codes.
 
-Sponsor statistics are a grouped aggregate joined back on the sponsor (the
-planner broadcasts the per-sponsor table when it is small and splits skewed
-sponsor partitions otherwise). Category codes are tiny lookup tables joined
-by value.
+Sponsor statistics are a grouped aggregate joined back on the sponsor, with the
+rows of very large sponsors spread over many tasks. Category codes are tiny
+lookup tables joined by value.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trialscope.functions import columns as C
 from trialscope.functions import rules
+from trialscope.operators.skew import with_key_values
 from trialscope.operators.sponsors import history_rates, leave_one_out_history
 
 # Columns whose codes are fitted on cleaned trials for the model features.
@@ -61,7 +61,7 @@ def with_features(trials: DataFrame, codes: DataFrame, history_from: DataFrame |
     trials themselves). With ``fill_nulls`` a missing feature counts as 0.
     """
     hist = history_rates(history_from if history_from is not None else trials)
-    out = with_rank_features(trials.join(hist, "sponsor", "left"))
+    out = with_rank_features(with_key_values(trials, hist, "sponsor", "sponsor_size", "nct_number"))
     for col, name in CODED_COLUMNS.items():
         out = encode(out, col, codes, name)
     out = out.withColumn("sponsor_size", F.col("sponsor_size").cast("bigint"))
@@ -92,7 +92,7 @@ def registration_features(trials: DataFrame) -> DataFrame:
     """
     sizes = trials.groupBy("sponsor").agg(F.count(F.lit(1)).alias("sponsor_size"))
     loo = leave_one_out_history(trials)
-    rows = loo.join(sizes, "sponsor", "left").withColumns({
+    rows = with_key_values(loo, sizes, "sponsor", "sponsor_size", "nct_number").withColumns({
         "purpose": primary_purpose("study_design"),
         "phase_rank": C.phase_rank("phases"),
         "__days": F.datediff("completion_date", "start_date").cast("double"),

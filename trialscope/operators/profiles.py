@@ -258,8 +258,7 @@ def clip_upper(df: DataFrame, col: str, quantile: float | None = None, value: fl
         capped = df.withColumn("__cap", F.lit(float(value)))
     else:
         raise ValueError("give a quantile or a value")
-    v = F.col(col)
-    return capped.withColumn(out, F.when(v > F.col("__cap"), F.col("__cap")).otherwise(v)).drop("__cap")
+    return capped.withColumn(out, C.clip_upper(F.col(col), F.col("__cap"))).drop("__cap")
 
 
 def preview(df: DataFrame, cols: Sequence[str], n: int = 8, order_by: str = "nct_number") -> DataFrame:

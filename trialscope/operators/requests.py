@@ -8,6 +8,8 @@ the same code serves a table or a stream (there is no state across rows).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,8 +65,8 @@ def _field_checks(x: Column, t: Column, text: Column, field: str, kind: str, low
     return reason, value
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """Accepted flag, reasons in field order, and typed field values per request.
+def validate_requests(requests: DataFrame, keep: Sequence[str] = ("request_id", "received_at")) -> DataFrame:
+    """``keep``, accepted flag, reasons in field order, and typed field values per request.
 
     The body is parsed once and each field extracted once; the projections
     are staged so the optimizer does not inline the parse into every check.
@@ -72,14 +74,13 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     to parse such bodies.
     """
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = requests.select("request_id", "received_at",
-                             F.try_parse_json(F.col("payload")).alias("__v"))
+    parsed = requests.select(*keep, F.try_parse_json(F.col("payload")).alias("__v"))
     parsed = parsed.select(
-        "request_id", "received_at",
+        *keep,
         F.coalesce(F.schema_of_variant("__v").startswith("OBJECT"), F.lit(False)).alias("__obj"),
         *[F.try_variant_get("__v", f"$.{f}", "variant").alias(f"__x_{f}") for f, *_ in rules.REQUEST_FIELDS])
     typed = parsed.select(
-        "request_id", "received_at", "__obj",
+        *keep, "__obj",
         *[c for f, *_ in rules.REQUEST_FIELDS for c in (
             F.col(f"__x_{f}"),
             F.schema_of_variant(f"__x_{f}").alias(f"__t_{f}"),
@@ -102,7 +103,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         reasons.append(F.coalesce(reason, F.when(values[field].isNull(), F.lit(f"{field}: out of range"))))
     is_object = F.col("__obj")
     checked = typed.select("*", *[r.alias(f"__r_{f}") for (f, *_), r in zip(rules.REQUEST_FIELDS, reasons)])
-    checked = checked.select("request_id", "received_at", "__obj",
+    checked = checked.select(*keep, "__obj",
                              *[F.col(f"__r_{f}") for f in values],
                              *[F.when(F.col(f"__r_{f}").isNull(), v).alias(f) for f, v in values.items()])
     # Concatenating optional one-element arrays keeps the list in generated
@@ -111,10 +112,10 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     listed = F.concat(*[F.when(F.col(f"__r_{f}").isNotNull(), F.array(F.col(f"__r_{f}"))).otherwise(none)
                         for f, *_ in rules.REQUEST_FIELDS])
     all_reasons = F.when(is_object, listed).otherwise(F.array(F.lit("payload: not a JSON object")))
-    out = checked.select("request_id", "received_at", all_reasons.alias("reasons"),
+    out = checked.select(*keep, all_reasons.alias("reasons"),
                          *[F.when(is_object, F.col(f)).alias(f) for f in values])
     out = out.withColumn("accepted", F.size("reasons") == 0)
-    return out.select("request_id", "received_at", "accepted", "reasons", *REQUEST_FIELD_ORDER)
+    return out.select(*keep, "accepted", "reasons", *REQUEST_FIELD_ORDER)
 
 
 def score_requests(validated: DataFrame, art: models.Artifacts) -> DataFrame:

@@ -16,6 +16,7 @@ from trialscope.functions import columns as C
 from trialscope.operators.grids import complete_grid
 from trialscope.operators.profiles import CATEGORY_LABELS
 from trialscope.operators.ranking import top_n
+from trialscope.operators.skew import with_key_values
 
 
 def sponsor_sizes(trials: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def leave_one_out_history(trials: DataFrame) -> DataFrame:
     overall = labelled.agg(F.avg("is_failed")).scalar()
     per = labelled.groupBy("sponsor").agg(
         F.sum("is_failed").alias("__s"), F.count(F.lit(1)).alias("sponsor_labelled"))
-    joined = labelled.join(per, "sponsor")
+    joined = with_key_values(labelled, per, "sponsor", "sponsor_labelled", "nct_number")
     loo = F.when(F.col("sponsor_labelled") > 1,
                  (F.col("__s") - F.col("is_failed")) / (F.col("sponsor_labelled") - 1)
                  ).otherwise(overall)
@@ -186,7 +187,7 @@ def sponsor_history(rows: DataFrame, fit_on: DataFrame, leave_one_out: bool = Fa
     labelled = fit_on.where(F.col("is_failed").isNotNull())
     overall = labelled.agg(F.avg("is_failed")).scalar()
     per = labelled.groupBy("sponsor").agg(F.sum("is_failed").alias("__s"), F.count(F.lit(1)).alias("__k"))
-    joined = rows.join(per, "sponsor", "left")
+    joined = with_key_values(rows, per, "sponsor", "__k", "nct_number")
     s, k = F.coalesce(F.col("__s"), F.lit(0)), F.coalesce(F.col("__k"), F.lit(0))
     if leave_one_out:
         own = F.col(in_fit) & F.col("is_failed").isNotNull() if in_fit else F.lit(False)

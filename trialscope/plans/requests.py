@@ -34,13 +34,17 @@ def validate_risk_requests(spark: SparkSession, data_dir: str, quarantine: str |
     if not write:
         return out
     checked = output_dir(spark, None, "validated")
-    out.write.mode("overwrite").parquet(checked)
+    out.write.parquet(checked)
     written = spark.read.parquet(checked)
-    written.where("NOT accepted").write.mode("append").parquet(
-        output_dir(spark, quarantine, "quarantine"))
+    written.where("NOT accepted").write.parquet(latest_run(output_dir(spark, quarantine, "quarantine")))
     return written
 
 
+def latest_run(folder: str) -> str:
+    """A new folder in ``folder`` for one run; a reader of ``folder`` sees the runs by their ``run``."""
+    return os.path.join(folder, f"run={os.urandom(8).hex()}")
+
+
 def risk_request_batch_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                                answers: str | None = None, quarantine: str | None = None,
                                write: bool = True) -> DataFrame:
@@ -93,22 +97,27 @@ def _field_sql(field: str, kind: str, lower, lower_inclusive: bool, upper) -> tu
     return reason, value
 
 
-def _validate_sql() -> str:
+def _validate_sql(keep: str = "request_id, received_at") -> str:
     reasons, values = [], []
     for spec in rules.REQUEST_FIELDS:
         r, v = _field_sql(*spec)
         reasons.append(r)
         values.append(v)
-    return f"""WITH src AS (SELECT request_id, received_at,
+    return f"""WITH src AS (SELECT {keep},
                   CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS j
            FROM risk_requests),
-checked AS (SELECT request_id, received_at, j,
+checked AS (SELECT {keep}, j,
        CASE WHEN j IS NULL THEN ['payload: not a JSON object']
             ELSE list_filter([{', '.join(reasons)}], lambda x: x IS NOT NULL) END AS reasons,
        {', '.join(values)}
 FROM src)
-SELECT request_id, received_at, len(reasons) = 0 AS accepted, reasons, {', '.join(req.REQUEST_FIELD_ORDER)}
+SELECT {keep}, len(reasons) = 0 AS accepted, reasons, {', '.join(req.REQUEST_FIELD_ORDER)}
 FROM checked"""
 
 
 VALIDATE_RISK_REQUESTS_SQL = _validate_sql()
+
+REQUEST_TRAFFIC_SQL = f"""SELECT client_id, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS arrivals,
+       count(DISTINCT request_id) AS requests, count(*) FILTER (WHERE NOT accepted) AS rejected,
+       max(epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS max_delay_seconds
+FROM ({_validate_sql("request_id, client_id, sent_at, received_at")}) GROUP BY 1, 2"""
