@@ -84,6 +84,28 @@ def primary_purpose(design) -> F.Column:
     return F.when(d.contains("Primary Purpose: "), found).otherwise(F.lit("UNKNOWN"))
 
 
+#: Columns coded for the features known at registration.
+REGISTRATION_CODES = {"funder_type": "funder_code", "medical_domain": "domain_code",
+                      "intervention_type": "intervention_code", "purpose": "purpose_code"}
+REGISTRATION_FEATURES = ("log_enrollment10", "log_days10", "log_sponsor_volume10", "phase_rank",
+                         *REGISTRATION_CODES.values(), "start_year", "sponsor_history")
+
+
+def with_registration_features(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Trials (with sponsor_size and purpose) and the features known at registration but sponsor_history."""
+    def log10_at_least_1(c):
+        return F.log10(F.greatest(c.cast("double"), F.lit(1.0)))
+
+    rows = rows.withColumns({
+        "log_enrollment10": log10_at_least_1(F.col("enrollment")),
+        "log_days10": log10_at_least_1(F.datediff("completion_date", "start_date")),
+        "log_sponsor_volume10": log10_at_least_1(F.col("sponsor_size")),
+        "phase_rank": C.phase_rank("phases")})
+    for col, name in REGISTRATION_CODES.items():
+        rows = encode(rows.drop(name), col, codes, name, broadcast=False)
+    return rows
+
+
 def registration_features(trials: DataFrame) -> DataFrame:
     """Ten features known at registration, with leave-one-out sponsor history.
 
@@ -93,20 +115,6 @@ def registration_features(trials: DataFrame) -> DataFrame:
     sizes = trials.groupBy("sponsor").agg(F.count(F.lit(1)).alias("sponsor_size"))
     loo = leave_one_out_history(trials)
     rows = with_key_values(loo, sizes, "sponsor", "sponsor_size", "nct_number").withColumns({
-        "purpose": primary_purpose("study_design"),
-        "phase_rank": C.phase_rank("phases"),
-        "__days": F.datediff("completion_date", "start_date").cast("double"),
-    })
-    coded = {"funder_type": "funder_code", "medical_domain": "domain_code",
-             "intervention_type": "intervention_code", "purpose": "purpose_code"}
-    codes = category_codes(rows, list(coded))
-    for col, name in coded.items():
-        rows = encode(rows, col, codes, name, broadcast=False)
-    return rows.select(
-        "nct_number",
-        F.log10(F.greatest(F.col("enrollment"), F.lit(1.0))).alias("log_enrollment10"),
-        F.log10(F.greatest(F.col("__days"), F.lit(1.0))).alias("log_days10"),
-        F.log10(F.greatest(F.col("sponsor_size").cast("double"), F.lit(1.0))).alias("log_sponsor_volume10"),
-        "phase_rank", *coded.values(), "start_year",
-        F.col("loo_fail_rate").alias("sponsor_history"),
-        F.col("is_failed").cast("int").alias("label"))
+        "purpose": primary_purpose("study_design"), "sponsor_history": F.col("loo_fail_rate")})
+    rows = with_registration_features(rows, category_codes(rows, list(REGISTRATION_CODES)))
+    return rows.select("nct_number", *REGISTRATION_FEATURES, F.col("is_failed").cast("int").alias("label"))

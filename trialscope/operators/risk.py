@@ -56,8 +56,8 @@ def actual_vs_predicted(scored: DataFrame, by: Sequence[str] = ("sponsor",),
 
 
 def top_risk_trials(scored: DataFrame, k: int = 10, by: Sequence[str] = ("sponsor",),
-                    prob: str = "predicted_failure_prob") -> DataFrame:
-    """Highest-probability Active, Completed or Unknown trials per group, with a percent label."""
+                    prob: str = "predicted_failure_prob", extra: Sequence[str] = ()) -> DataFrame:
+    """Highest-probability Active, Completed or Unknown trials per group, with a percent label and ``extra``."""
     by = list(by)
     candidates = scored.where(F.col("status_clean").isin("Active", "Completed", "Unknown"))
     # Re-exports of one trial can tie on score and number; their remaining
@@ -66,7 +66,7 @@ def top_risk_trials(scored: DataFrame, k: int = 10, by: Sequence[str] = ("sponso
              F.asc("phase_clean"), F.asc("medical_domain")]
     top = ranking.top_n_per_group(candidates, by, k, order)
     return top.select(*by, "rank", "nct_number", "phase_clean", "medical_domain", "status_clean",
-                      "enrollment", C.percent_label(prob).alias("risk_label"))
+                      "enrollment", C.percent_label(prob).alias("risk_label"), *extra)
 
 
 def risk_level_share(scored: DataFrame, by: Sequence[str] = ("sponsor",)) -> DataFrame:

@@ -83,18 +83,18 @@ def feature_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
                                                    *rules.FEATURE_ORDER)
 
 
-def fit_model(name: str, rows: DataFrame, rounds: int = 200, trees: int = 200):
+def fit_model(name: str, rows: DataFrame, rounds: int = 200, trees: int = 200, features=rules.FEATURE_ORDER):
     """Fit ``name`` on the training rows; returns (pipeline, scaler values or None)."""
     train = rows.where(~F.col("is_test"))
     if name == "logistic_regression":
-        values = models.scaler_values(models.fit_scaler(train))
-        return models.fit(name, models.standardize(train, values), rounds=rounds, trees=trees), values
-    return models.fit(name, train, rounds=rounds, trees=trees), None
+        values = models.scaler_values(models.fit_scaler(train, features))
+        return models.fit(name, models.standardize(train, values), features, rounds, trees), values
+    return models.fit(name, train, features, rounds, trees), None
 
 
-def score_rows(model, values, rows: DataFrame) -> DataFrame:
+def score_rows(model, values, rows: DataFrame, features=rules.FEATURE_ORDER) -> DataFrame:
     data = models.standardize(rows, values) if values is not None else rows
-    scored = models.predict(model, data.select("nct_number", "is_test", "label", *rules.FEATURE_ORDER))
+    scored = models.predict(model, data.select("nct_number", "is_test", "label", *features))
     return scored.select("nct_number", "is_test", "label", "probability")
 
 

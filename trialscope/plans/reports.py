@@ -18,6 +18,7 @@ from trialscope.plans.evaluation import load_predictions
 from trialscope.plans.ingest import CLEANED_TRIALS_CTE, load_trials
 from trialscope.session import cut_lineage, output_dir
 from trialscope.sources.registry import read_report_requests, table_path
+from trialscope.sources.sinks import DASHBOARD_SCHEMA
 
 BY = ["sponsor"]
 
@@ -127,7 +128,7 @@ def all_sponsor_reports(spark: SparkSession, data_dir: str, output: str | None =
 
 def sponsor_risk_dashboards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Risk dashboards for every sponsor on the stand-in score."""
-    scored = cut_lineage(risk.with_stand_in_score(load_trials(spark, data_dir)))
+    scored = cut_lineage(risk.with_stand_in_score(load_trials(spark, data_dir)).select(*DASHBOARD_SCHEMA.names))
     panels = risk_dashboard(scored)
     if output is not None:
         write_panels(panels, output)
@@ -185,7 +186,9 @@ def sponsor_report_requests(spark: SparkSession, data_dir: str, n_suggestions: i
     """
     requests = read_report_requests(spark, table_path(data_dir, "report_requests"))
     trials = load_trials(spark, data_dir)
-    card = sponsors.scorecard(trials)
+    wanted = requests.select(F.col("sponsor_name").alias("sponsor")).distinct()
+    matched = cut_lineage(trials.select(*REPORT_COLUMNS).join(wanted, "sponsor", "left_semi"))
+    card = sponsors.scorecard(matched)
     suggestions = sponsors.top_sponsors(trials, n_suggestions).agg(
         F.transform(F.sort_array(F.collect_list(F.struct("rank", "sponsor"))),
                     lambda s: s["sponsor"])).scalar()
@@ -196,8 +199,6 @@ def sponsor_report_requests(spark: SparkSession, data_dir: str, n_suggestions: i
         "terminated", "failure_rate", "median_duration", "median_enrollment",
         F.when(~found, suggestions).alias("suggestions"))
     if write:
-        wanted = requests.select(F.col("sponsor_name").alias("sponsor")).distinct()
-        matched = cut_lineage(trials.join(wanted, "sponsor", "left_semi").select(*REPORT_COLUMNS))
         write_panels(sponsor_report(matched), output_dir(spark, reports_output, "sponsor-reports"))
     return out
 

@@ -20,6 +20,16 @@ SCORED_SCHEMA = T.StructType([
     T.StructField("risk_level", T.StringType()),
 ])
 
+#: The scored table with all columns that risk dashboards read.
+DASHBOARD_SCHEMA = T.StructType([
+    *SCORED_SCHEMA,
+    T.StructField("start_year", T.IntegerType()),
+    T.StructField("duration_months", T.DoubleType()),
+    T.StructField("is_failed", T.IntegerType()),
+    T.StructField("intervention_type", T.StringType()),
+    T.StructField("funder_type", T.StringType()),
+])
+
 
 def write_scored(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     if fmt == "parquet":
