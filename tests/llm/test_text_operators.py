@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trialscope.llm import (bpe, chat, contamination, licenses, lines, near_duplicates, quality, secrets,
                             sharding, toxicity)
+from trialscope.session import cut_lineage
 
 WORDS = "the river runs past old stone mills and under seven bridges before it meets cold grey sea".split()
 LONG = " ".join(WORDS[i * i % 17] + str(i % 50) for i in range(3000))
@@ -47,8 +48,8 @@ def test_quality_score_tells_bad_texts_at_any_size(spark, n):
     good = F.concat(F.lit("w"), F.pmod(F.xxhash64("doc_id", "k"), F.lit(500)))
     jumble = F.concat(F.lit("j"), F.xxhash64("doc_id", "k"))
     words = spark.range(n).select(F.col("id").alias("doc_id"), F.explode(F.sequence(F.lit(1), F.lit(200))).alias("k"))
-    docs = words.groupBy("doc_id").agg(F.array_join(F.collect_list(
-        F.when(F.col("doc_id") % 10 == 0, jumble).otherwise(good)), " ").alias("text")).localCheckpoint()
+    docs = cut_lineage(words.groupBy("doc_id").agg(F.array_join(F.collect_list(
+        F.when(F.col("doc_id") % 10 == 0, jumble).otherwise(good)), " ").alias("text")))
     ratios = quality.log_ratios(docs, docs.where("doc_id % 10 <> 0").select("doc_id"))
     kept = quality.judged(docs, ratios).select("row.doc_id", "kept").where("kept").collect()
     assert {row.doc_id for row in kept} == {i for i in range(n) if i % 10}
@@ -132,7 +133,7 @@ def test_copies_with_an_edited_line_stay_whole(spark):
     pages = [f"page {i} tells a story that no other page of this site tells\nshared footer" for i in range(60)]
     rows = spark.createDataFrame([(i, "s", t) for i, t in enumerate(copies + pages)],
                                  "doc_id int, source string, text string")
-    found = by_id(lines.without_boilerplate(rows).select("row.doc_id", "text", "n_dropped"))
+    found = by_id(lines.without_boilerplate(rows, copy_percent=75).select("row.doc_id", "text", "n_dropped"))
     assert [found[i].text for i in range(40)] == copies
     assert [found[40 + i].text for i in range(60)] == [p.split("\n")[0] for p in pages]
 

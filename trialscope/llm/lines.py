@@ -8,11 +8,13 @@ removed from that site's texts. The same line stays on sites that rarely use it.
 Lines are compared without surrounding white space. Blank lines are never
 boilerplate and stay where they are. A site with fewer than ``min_pages`` pages
 containing the line keeps it: a share of so few pages says nothing. A null
-site is a site of its own; a null text has no lines and stays null. A text
-stays whole if boilerplate lines hold at least three quarters of its characters
-(blank lines and line ends aside): such a page is a copy of others, perhaps with
-some lines edited, rather than furniture around a text, and cutting it would lose
-the shared text from all copies at once. Rows are neither dropped nor repeated.
+site is a site of its own; a null text has no lines and stays null. Rows are
+neither dropped nor repeated.
+
+Where copies of whole texts have not been removed yet, their shared lines are common
+too, and would vanish from all copies at once. ``copy_percent`` keeps texts whole of
+whose characters boilerplate lines hold at least that share (blank lines and line ends
+aside). Without it every boilerplate line goes, also from pages with little else.
 
 Everything runs as DataFrame expressions. A site may hold any share of the
 rows: map tasks add up a line's pages before the shuffle, page totals are
@@ -71,7 +73,8 @@ def boilerplate_lines(pages: DataFrame, site: Column, text: Column, max_share: f
 
 
 def without_boilerplate(pages: DataFrame, site_col: str = "source", text_col: str = "text",
-                        max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
+                        max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES,
+                        copy_percent: int | None = None) -> DataFrame:
     """(row, text, n_lines, n_dropped): ``row`` holds a page's columns, ``text`` its cleaned text.
 
     n_lines counts the lines of the text that are not blank, n_dropped those removed.
@@ -92,7 +95,8 @@ def without_boilerplate(pages: DataFrame, site_col: str = "source", text_col: st
         F.when(F.col("keys").isNotNull(),
                F.filter("lines", lambda x: is_blank(x) | ~F.array_contains("keys", line_key(x)))).alias("left"))
     n_left = F.size(F.filter("left", lambda x: ~is_blank(x)))
-    is_copy = 100 * (full_chars("lines") - full_chars("left")) >= COPY_PERCENT * full_chars("lines")
+    is_copy = F.lit(False) if copy_percent is None else (
+        100 * (full_chars("lines") - full_chars("left")) >= copy_percent * full_chars("lines"))
     marked = marked.withColumn("n_dropped", F.when(
         n_left < F.col("n_lines"), F.when(is_copy, 0).otherwise(F.col("n_lines") - n_left)).otherwise(0))
     return marked.select("row", F.when(F.col("n_dropped") > 0, F.array_join("left", "\n"))

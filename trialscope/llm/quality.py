@@ -32,6 +32,8 @@ MIN_BUCKETS = 10_000
 GRAMS_PER_BUCKET = 32
 #: Ratios that are stored side by side in one row.
 BLOCK = 4096
+#: Trusted ids that are sent to every executor at most; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 #: Mean log ratio a kept document reaches at least.
 MIN_SCORE = -0.08
 MIN_WORDS = 50
@@ -74,6 +76,9 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id",
     """
     buckets = bucket_count(docs, id_col) if buckets is None else buckets
     ids = trusted_ids.select(F.col(trusted_ids.columns[0]).alias("trusted_id")).distinct()
+    ids = cut_lineage(ids)
+    # Ids that go to the texts spare them a shuffle.
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     rows = (texts(docs, id_col).join(ids, F.col("doc_id") == F.col("trusted_id"), "left")
             .select("text", F.col("trusted_id").isNotNull().cast("int").alias("trusted")))
     counts = cut_lineage(exploded_grams(rows, "trusted").groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))

@@ -44,7 +44,7 @@ DICTIONARY_WORDS = 100_000
 #: Fewest documents that use a word of the dictionary.
 MIN_DOCUMENTS = 5
 #: An assigned value, which may be a secret and is no evidence of a word.
-ASSIGNED = r"""[:=]>?\x20*["']?[^\s"'<>,;]{8,}"""
+ASSIGNED = r"""[:=]>?\x20*["']?[^\s"'<>,;]{8,}|""" + CONTEXT.pattern
 
 Span = tuple[str, int, int]
 
