@@ -28,8 +28,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the lines that are common on their source."""
-    cleaned = lines.without_boilerplate(docs)
+    """All documents, without the lines that are common on their source; copies stay whole for the next stage."""
+    cleaned = lines.without_boilerplate(docs, copy_percent=lines.COPY_PERCENT)
     new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
     return cleaned.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
