@@ -123,7 +123,9 @@ def test_every_rule_compiles():
 def test_boilerplate_lines(docs):
     found = by_id(lines.without_boilerplate(docs, max_share=0.1, min_pages=2).select("row.doc_id", "text", "n_dropped"))
     assert found[11].text == "own text" and found[12].text == "other text"
-    assert found[0].text is None and found[5].text == LONG  # a text of common lines only stays whole
+    assert found[0].text is None and found[5].text == ""  # the whole text is one common line
+    whole = by_id(lines.without_boilerplate(docs, max_share=0.1, min_pages=2, copy_percent=75).select("row.doc_id", "text"))
+    assert whole[5].text == LONG and whole[11].text == "own text"
 
 
 def test_copies_with_an_edited_line_stay_whole(spark):
