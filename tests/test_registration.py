@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from trialscope.operators import features
+from trialscope.operators import features, models
 from trialscope.plans import registration
 from trialscope.plans.modelling import stratified_holdout_split, training_sponsor_history
 from trialscope.session import cut_lineage
@@ -48,3 +48,15 @@ def test_training_saves_what_scoring_needs(spark, data_root, tmp_path):
     assert all(0 <= v <= 1 for r in rows for v in (r.accuracy, r.precision, r.recall, r.f1, r.auc))
     saved = registration.RegistrationModels(spark, str(tmp_path))
     assert all(art.features == registration.FEATURES for art in saved.models.values())
+
+
+def test_models_are_saved_with_the_scaler_they_learned_with(spark, data_root, tmp_path, monkeypatch):
+    fit_scaler, fits = models.fit_scaler, []
+
+    def differing(*args):  # as if the sums of each fit were added up in another order
+        fits.append(args)
+        return fit_scaler(*args).withColumn("mean", F.col("mean") + F.lit(len(fits) * 1e-3))
+
+    monkeypatch.setattr(models, "fit_scaler", differing)
+    rows = registration.registration_model_training(spark, os.path.join(data_root, "odd"), str(tmp_path), rounds=1, trees=1)
+    assert rows.count() == 3

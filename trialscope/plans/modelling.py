@@ -83,11 +83,16 @@ def feature_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
                                                    *rules.FEATURE_ORDER)
 
 
-def fit_model(name: str, rows: DataFrame, rounds: int = 200, trees: int = 200, features=rules.FEATURE_ORDER):
-    """Fit ``name`` on the training rows; returns (pipeline, scaler values or None)."""
+def fit_model(name: str, rows: DataFrame, rounds: int = 200, trees: int = 200, features=rules.FEATURE_ORDER,
+              scaler: DataFrame | None = None):
+    """Fit ``name`` on the training rows; returns (pipeline, scaler values or None).
+
+    A caller that saves the scaler passes it as ``scaler``. A second fit of it can differ
+    in the last digits, because sums of doubles depend on the order in which tasks end.
+    """
     train = rows.where(~F.col("is_test"))
     if name == "logistic_regression":
-        values = models.scaler_values(models.fit_scaler(train, features))
+        values = models.scaler_values(models.fit_scaler(train, features) if scaler is None else scaler)
         return models.fit(name, models.standardize(train, values), features, rounds, trees), values
     return models.fit(name, train, features, rounds, trees), None
 
@@ -150,12 +155,12 @@ def train_and_save(spark: SparkSession, data_dir: str, model_dir: str, rounds: i
     """
     rows = rows if rows is not None else split_rows(spark, data_dir)
     test = rows.where(F.col("is_test"))
+    scaler = cut_lineage(models.fit_scaler(rows.where(~F.col("is_test"))))
     fitted = dict(zip(models.MODEL_NAMES, parallel_map(
-        lambda name: fit_model(name, rows, rounds=rounds), models.MODEL_NAMES)))
+        lambda name: fit_model(name, rows, rounds=rounds, scaler=scaler), models.MODEL_NAMES)))
     preds = {name: score_rows(model, values, test) for name, (model, values) in fitted.items()}
     served = fitted["gradient_boosting"][0]
     _, codes = featured_trials(spark, data_dir)
-    scaler = models.fit_scaler(rows.where(~F.col("is_test")))
     models.save_artifacts(model_dir, served, scaler, codes)
     return evaluation.union_predictions(preds), served, rows
 

@@ -85,10 +85,9 @@ def registration_model_training(spark: SparkSession, data_dir: str, model_dir: s
     dealt = split_trials(spark, data_dir)
     codes = cut_lineage(features.category_codes(dealt, list(features.REGISTRATION_CODES)))
     rows = cut_lineage(training_rows(dealt, codes).select("nct_number", "is_test", "label", *FEATURES))
-    train = rows.where("not is_test")
+    scaler = cut_lineage(models.fit_scaler(rows.where("not is_test"), FEATURES))
     fitted = dict(zip(models.MODEL_NAMES, parallel_map(
-        lambda name: fit_model(name, rows, rounds, trees, FEATURES), models.MODEL_NAMES)))
-    scaler = cut_lineage(models.fit_scaler(train, FEATURES))
+        lambda name: fit_model(name, rows, rounds, trees, FEATURES, scaler), models.MODEL_NAMES)))
     for name, (model, _) in fitted.items():
         models.save_artifacts(os.path.join(model_dir, name), model, scaler, codes, FEATURES)
     history_sums(dealt.where("not is_test")).write.mode("overwrite").parquet(os.path.join(model_dir, "history"))
