@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ HEAVY_ROWS = 1_000_000
 SPREAD = 4096
 
 
-def with_key_values(rows: DataFrame, values: DataFrame, key: str, size: str, spread_by: str,
+def with_key_values(rows: DataFrame, values: DataFrame, key: str, size: str, spread_by: str | Sequence[str],
                     heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """``rows`` with the columns of ``values``, which has one row per ``key``; null where it has none.
 
@@ -26,7 +28,8 @@ def with_key_values(rows: DataFrame, values: DataFrame, key: str, size: str, spr
     light = values.where(F.col(size) < heavy_rows).select(F.concat(F.lit("="), key).alias("__light_key"),
                                                           found.alias("__light"))
     marked = rows.join(F.broadcast(heavy), F.col(key) == F.col("__heavy_key"), "left")
+    spread = [spread_by] if isinstance(spread_by, str) else spread_by
     own = F.when(F.col("__heavy_key").isNull() & F.col(key).isNotNull(), F.concat(F.lit("="), key)).otherwise(
-        F.concat(F.lit("#"), F.pmod(F.xxhash64(spread_by), F.lit(SPREAD))))
+        F.concat(F.lit("#"), F.pmod(F.xxhash64(*spread), F.lit(SPREAD))))
     joined = marked.withColumn("__place", own).join(light, F.col("__place") == F.col("__light_key"), "left")
     return joined.select(*rows.columns, *[F.coalesce(f"__heavy.{c}", f"__light.{c}").alias(c) for c in added])

@@ -187,7 +187,7 @@ def sponsor_history(rows: DataFrame, fit_on: DataFrame, leave_one_out: bool = Fa
     labelled = fit_on.where(F.col("is_failed").isNotNull())
     overall = labelled.agg(F.avg("is_failed")).scalar()
     per = labelled.groupBy("sponsor").agg(F.sum("is_failed").alias("__s"), F.count(F.lit(1)).alias("__k"))
-    joined = with_key_values(rows, per, "sponsor", "__k", "nct_number")
+    joined = with_key_values(rows, per, "sponsor", "__k", rows.columns)
     s, k = F.coalesce(F.col("__s"), F.lit(0)), F.coalesce(F.col("__k"), F.lit(0))
     if leave_one_out:
         own = F.col(in_fit) & F.col("is_failed").isNotNull() if in_fit else F.lit(False)
