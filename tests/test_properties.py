@@ -147,3 +147,9 @@ def test_unknown_sponsor_report_is_empty(trials):
     from trialscope.plans.reports import flatten, sponsor_report
     # A made-up sponsor name that no trial has.
     assert flatten(sponsor_report(trials, "No Such Sponsor Ltd")).count() == 0
+
+
+def test_trials_are_cleaned_once_for_features_and_split(spark, data_dir):
+    # What is read many times comes from the cleaned trials at hand, not from the export.
+    assert not modelling.trial_feature_table(spark, data_dir).inputFiles()
+    assert not modelling.stratified_holdout_split(spark, data_dir).inputFiles()

@@ -11,7 +11,7 @@ from trialscope.functions import columns as C
 from trialscope.operators import models, panels, sponsors
 from trialscope.plans import sponsors as sponsor_jobs
 from trialscope.plans.ingest import CLEANED_TRIALS_CTE, load_trials
-from trialscope.plans.modelling import ensure_model, score_trials
+from trialscope.plans.modelling import ensure_model, learned_trials, score_trials
 from trialscope.plans.reports import REPORT_COLUMNS
 from trialscope.session import cut_lineage, output_dir
 from trialscope.sources.registry import read_report_requests, table_path
@@ -59,9 +59,11 @@ def scored_sponsor_dashboards(spark: SparkSession, data_dir: str, sponsor: str |
     The scored table is written with all that dashboards read, and they are built
     from the table read back.
     """
-    art = models.load_artifacts(spark, ensure_model(spark, data_dir, model_dir))
+    made = ("predicted_failure_prob", "risk_level")
+    trials = learned_trials(spark, data_dir, *[c for c in DASHBOARD_SCHEMA.names if c not in made])
+    art = models.load_artifacts(spark, ensure_model(spark, data_dir, model_dir, trials))
     output = output_dir(spark, output, "scored")
-    write_scored(score_trials(load_trials(spark, data_dir), art).select(*DASHBOARD_SCHEMA.names), output, fmt)
+    write_scored(score_trials(trials, art).select(*DASHBOARD_SCHEMA.names), output, fmt)
     scored = read_scored(spark, output, fmt, DASHBOARD_SCHEMA)
     if sponsor is not None:
         scored = scored.where(F.col("sponsor") == sponsor)

@@ -13,9 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.operators import evaluation, features, models, split, sponsors
+from trialscope.operators import evaluation, features, models, sponsors
 from trialscope.operators.skew import with_key_values
-from trialscope.plans.modelling import SPLIT_KEYS, featured_trials, fit_model, parallel_map
+from trialscope.plans.modelling import SPLIT_KEYS, featured_trials, fit_model, learned_trials, parallel_map, with_holdout
 from trialscope.session import cut_lineage, output_dir
 
 INPUTS = ["nct_number", "sponsor", "sponsor_size", "phases", "enrollment", "start_date", "completion_date", "start_year",
@@ -25,10 +25,11 @@ FEATURES = list(features.REGISTRATION_FEATURES)
 
 def split_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trials with a known outcome, with ``label`` and ``is_test``: the same holdout as for the other models."""
-    featured, _ = featured_trials(spark, data_dir)
+    trials = learned_trials(spark, data_dir, "enrollment", "start_date", "completion_date", "study_design")
+    featured, _ = featured_trials(spark, data_dir, trials)
     rows = featured.where(F.col("is_failed").isNotNull()).withColumns({
         "label": F.col("is_failed").cast("int"), "purpose": features.primary_purpose("study_design")})
-    dealt = split.stratified_holdout(rows.select(*dict.fromkeys([*SPLIT_KEYS, *INPUTS])), "label", 0.2, 42, SPLIT_KEYS)
+    dealt = with_holdout(rows.select(*dict.fromkeys([*SPLIT_KEYS, *INPUTS])))
     return cut_lineage(dealt.select(*INPUTS, "label", "is_test"))
 
 
