@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trialscope.operators import distributions, sponsors
+from trialscope.operators.requests import validate_requests
 from trialscope.operators.skew import with_key_values
 
 
@@ -75,3 +76,12 @@ def test_histogram_and_history_of_a_giant(spark, monkeypatch):
     assert results() == plain
     giant = [r for r in plain[0] if r[0] == "Giant"]
     assert sum(r[4] for r in giant) == 4000
+
+
+def test_requests_of_one_task_are_checked_by_many(spark):
+    # Made-up request bodies.
+    asked = spark.range(1000).coalesce(1).selectExpr("id AS request_id", "current_timestamp() AS received_at",
+                                                     "concat('{\"phase_rank\": ', id, '}') AS payload")
+    tasks = validate_requests(asked).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= spark.sparkContext.defaultParallelism
+    assert sum(r["count"] for r in tasks) == 1000 and max(r["count"] for r in tasks) < 500

@@ -17,6 +17,9 @@ from trialscope.functions import columns as C
 from trialscope.functions import rules
 from trialscope.operators import features, models
 
+# Tasks for each core among which requests are dealt, so that a slow one holds up little.
+TASKS_PER_CORE = 2
+
 # Text that holds a plain decimal number (optionally signed, with exponent).
 NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
@@ -72,9 +75,14 @@ def validate_requests(requests: DataFrame, keep: Sequence[str] = ("request_id",
     are staged so the optimizer does not inline the parse into every check.
     Of a field that a body repeats, the last value counts; the session is set
     to parse such bodies.
+
+    Requests are small and take long to check and score, so a file that one task
+    reads in a moment would keep it busy for minutes. They are dealt to all cores first.
     """
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = requests.select(*keep, F.try_parse_json(F.col("payload")).alias("__v"))
+    tasks = TASKS_PER_CORE * requests.sparkSession.sparkContext.defaultParallelism
+    dealt = requests.select(*keep, "payload").repartition(tasks)
+    parsed = dealt.select(*keep, F.try_parse_json(F.col("payload")).alias("__v"))
     parsed = parsed.select(
         *keep,
         F.coalesce(F.schema_of_variant("__v").startswith("OBJECT"), F.lit(False)).alias("__obj"),
